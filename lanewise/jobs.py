@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import reports
+from lanewise.operators import catalogue, commands, proximity, reports, windows
+from lanewise.sources import recorded
 from lanewise.sources.tables import read_table
 
 
@@ -64,3 +65,59 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.message_rate(_t(spark, data_dir, "observations"))
+
+
+# ---------------------------------------------------------------- windowed metrics (batch)
+def congestion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.congestion_windows(_t(spark, data_dir, "observations"))
+
+
+def junction_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.junction_throughput_windows(_t(spark, data_dir, "observations"))
+
+
+def junction_throughput_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.junction_throughput_minute(_t(spark, data_dir, "observations"))
+
+
+def density_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.density_windows(_t(spark, data_dir, "snapshots"))
+
+
+# ---------------------------------------------------------------- proximity
+def near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proximity.near_collisions(_t(spark, data_dir, "observations"))
+
+
+def footprint_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proximity.footprint_contacts(_t(spark, data_dir, "snapshots"))
+
+
+# ---------------------------------------------------------------- catalogue and quality
+def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.latest_state(_t(spark, data_dir, "snapshots"))
+
+
+def run_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.run_catalogue(_t(spark, data_dir, "runs"), _t(spark, data_dir, "observations"))
+
+
+def scenario_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.scenario_type_counts(_t(spark, data_dir, "runs"))
+
+
+def subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.subject_counts(_t(spark, data_dir, "bus_messages"))
+
+
+def record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.record_violations(_t(spark, data_dir, "observations"))
+
+
+def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recorded.normalize_observations(_t(spark, data_dir, "observations"))
+
+
+# ---------------------------------------------------------------- commands
+def commands_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commands.commands_asof(_t(spark, data_dir, "observations"), _t(spark, data_dir, "commands"))

@@ -4,7 +4,7 @@ WITH obs AS (
     QUALIFY row_number() OVER (PARTITION BY run_id, vehicle_id, t ORDER BY minute, corridor_json NULLS LAST) = 1
 ),
 parsed AS (
-    SELECT *, CASE WHEN json_valid(corridor_json) AND json_type(corridor_json) = 'ARRAY'
+    SELECT *, CASE WHEN CASE WHEN json_valid(corridor_json) THEN json_type(corridor_json) = 'ARRAY' ELSE false END
                    THEN from_json(corridor_json, '[{"x":"DOUBLE","y":"DOUBLE"}]') END AS pts
     FROM obs
 ),

@@ -6,7 +6,7 @@ WITH ranked_copies AS (
 ),
 obs AS (SELECT * EXCLUDE (copy_no) FROM ranked_copies WHERE copy_no = 1),
 parsed AS (
-    SELECT *, CASE WHEN json_valid(corridor_json) AND json_type(corridor_json) = 'ARRAY'
+    SELECT *, CASE WHEN CASE WHEN json_valid(corridor_json) THEN json_type(corridor_json) = 'ARRAY' ELSE false END
                    THEN from_json(corridor_json, '[{"x":"DOUBLE","y":"DOUBLE"}]') END AS pts
     FROM obs
 ),

@@ -5,7 +5,7 @@ WITH obs AS (
 ),
 parsed AS (
     SELECT run_id, speed,
-           CASE WHEN json_valid(corridor_json) AND json_type(corridor_json) = 'ARRAY'
+           CASE WHEN CASE WHEN json_valid(corridor_json) THEN json_type(corridor_json) = 'ARRAY' ELSE false END
                 THEN from_json(corridor_json, '[{"speed_limit":"DOUBLE","lane_id":"VARCHAR"}]') END AS pts
     FROM obs WHERE speed > 0.1
 ),

@@ -29,7 +29,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
