@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators import catalogue, commands, proximity, reports, windows
+from lanewise.operators import features as feat
 from lanewise.sources import recorded
 from lanewise.sources.tables import read_table
 
@@ -121,3 +122,50 @@ def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- commands
 def commands_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.commands_asof(_t(spark, data_dir, "observations"), _t(spark, data_dir, "commands"))
+
+
+# ---------------------------------------------------------------- machine-learning dataset
+def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.features(_t(spark, data_dir, "observations"))
+
+
+def balanced_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.balanced_dataset(_t(spark, data_dir, "observations"))
+
+
+def dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.dataset_split(_t(spark, data_dir, "observations"))
+
+
+def dataset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.dataset_quality(dataset_split(spark, data_dir))
+
+
+def _train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset_split(spark, data_dir).where(F.col("split") == "train")
+
+
+def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.feature_stats(_train(spark, data_dir))
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.label_distribution(_train(spark, data_dir))
+
+
+def road_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.road_distribution(_train(spark, data_dir))
+
+
+def state_action_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.state_action_triples(_t(spark, data_dir, "observations"), _t(spark, data_dir, "commands"))
+
+
+def balanced_by_road_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.balanced_by_road_type(
+        _t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps")
+    )
+
+
+def command_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.command_quality_model(dataset_split(spark, data_dir))
