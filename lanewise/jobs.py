@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import catalogue, commands, proximity, reports, windows
 from lanewise.operators import features as feat
+from lanewise.plans import lanegraph
+from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
 from lanewise.sources.tables import read_table
 
@@ -169,3 +171,44 @@ def balanced_by_road_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def command_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.command_quality_model(dataset_split(spark, data_dir))
+
+
+# ---------------------------------------------------------------- maps and lane graph
+def map_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maps_src.map_roads(_t(spark, data_dir, "road_maps"))
+
+
+def map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.map_violations(_t(spark, data_dir, "road_maps"))
+
+
+def lane_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.lane_points(_t(spark, data_dir, "road_maps"))
+
+
+def lane_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.lane_links(_t(spark, data_dir, "road_maps"))
+
+
+def unknown_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.unknown_connections(_t(spark, data_dir, "road_maps"))
+
+
+def lane_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.lane_graph_summary(_t(spark, data_dir, "road_maps"))
+
+
+def dead_end_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.dead_end_edges(_t(spark, data_dir, "road_maps"))
+
+
+def forks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.forks(_t(spark, data_dir, "road_maps"))
+
+
+def lane_edge_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.lane_edge_profile(_t(spark, data_dir, "road_maps"))
+
+
+def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanegraph.graph_vertices(_t(spark, data_dir, "road_maps"))

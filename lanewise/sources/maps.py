@@ -83,7 +83,7 @@ def map_connections(maps: DataFrame) -> DataFrame:
         "map_id",
         F.col("ord").cast("int").alias("ord"),
         F.col("c.from").alias("src"),
-        F.explode_outer("c.to").alias("dst"),
+        F.explode("c.to").alias("dst"),
     )
 
 
