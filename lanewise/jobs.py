@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import catalogue, commands, proximity, reports, windows
 from lanewise.operators import features as feat
-from lanewise.plans import lanegraph
+from lanewise.plans import graphs, lanegraph
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
 from lanewise.sources.tables import read_table
@@ -212,3 +212,32 @@ def lane_edge_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanegraph.graph_vertices(_t(spark, data_dir, "road_maps"))
+
+
+# ---------------------------------------------------------------- graph analytics
+def shortest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.shortest_hops(_t(spark, data_dir, "road_maps"))
+
+
+def shortest_path_metres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.shortest_path_metres(_t(spark, data_dir, "road_maps"))
+
+
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.strong_components(_t(spark, data_dir, "road_maps"))
+
+
+def all_lanes_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.all_lanes_reachable(_t(spark, data_dir, "road_maps"))
+
+
+def betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.betweenness(_t(spark, data_dir, "road_maps"))
+
+
+def first_successor_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.first_successor_cycles(_t(spark, data_dir, "road_maps"))
+
+
+def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.pagerank(_t(spark, data_dir, "road_maps"))
