@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import catalogue, commands, proximity, reports, windows
+from lanewise.operators import catalogue, commands, experiments, proximity, reports, windows
 from lanewise.operators import features as feat
 from lanewise.plans import graphs, lanegraph
 from lanewise.sources import maps as maps_src
@@ -241,3 +241,33 @@ def first_successor_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.pagerank(_t(spark, data_dir, "road_maps"))
+
+
+# ---------------------------------------------------------------- experiments
+def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.scenario_summary(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
+
+
+def policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.policy_replay(_t(spark, data_dir, "observations"))
+
+
+def replay_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.replay_outcome(_t(spark, data_dir, "observations"))
+
+
+def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.best_params(policy_replay(spark, data_dir))
+
+
+def ab_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    obs = _t(spark, data_dir, "observations")
+    return experiments.ab_report(obs, _t(spark, data_dir, "runs"), proximity.near_collisions(obs))
+
+
+def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.density_report(junction_throughput_minute(spark, data_dir), _t(spark, data_dir, "runs"))
+
+
+def robustness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.robustness_report(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
