@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lanewise.operators import catalogue, commands, experiments, proximity, reports, windows
 from lanewise.operators import features as feat
 from lanewise.plans import graphs, lanegraph
+from lanewise.sources import bus
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
 from lanewise.sources.tables import read_table
@@ -271,3 +272,12 @@ def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robustness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.robustness_report(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
+
+
+# ---------------------------------------------------------------- bus capture
+def bus_demux(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bus.bus_demux(_t(spark, data_dir, "bus_messages"))
+
+
+def fleet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bus.fleet_reconcile(_t(spark, data_dir, "bus_messages"))
