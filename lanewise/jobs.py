@@ -8,6 +8,8 @@ DataFrames and can be reused on any source, batch or stream.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from lanewise.plans import graphs, lanegraph
 from lanewise.sources import bus
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
-from lanewise.sources.tables import read_table
+from lanewise.session import scratch_path
+from lanewise.sources.tables import read_table, table_path
+from lanewise.streaming import landing, metrics, recorder
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -281,3 +285,56 @@ def bus_demux(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bus.fleet_reconcile(_t(spark, data_dir, "bus_messages"))
+
+
+# ---------------------------------------------------------------- streaming (replayed to the end)
+def _landed(spark: SparkSession, data_dir: str) -> str:
+    """Land the capture of ``data_dir`` in a fresh folder under the checkpoint folder."""
+    base = scratch_path(spark, "landed")
+    landing.land(spark, table_path(data_dir, "bus_messages"), base, os.path.join(base, "_checkpoint"), once=True)
+    return base
+
+
+def _stream_metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Replay the capture through landing and one metric query, then flush the final
+    watermark (end-of-replay marker + restart from the checkpoint) and read the sink."""
+    landed = _landed(spark, data_dir)
+    out = os.path.join(landed, "metrics")
+    metrics.run_metric(name, spark, landed, out, once=True)
+    landing.mark_end_of_replay(spark, landed)
+    _, sink, schema = metrics.run_metric(name, spark, landed, out, once=True)
+    return metrics.read_sink(spark, sink, schema)
+
+
+def stream_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_metric(spark, data_dir, "congestion")
+
+
+def stream_junction_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_metric(spark, data_dir, "junction_throughput")
+
+
+def stream_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_metric(spark, data_dir, "density")
+
+
+def stream_near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_metric(spark, data_dir, "near_collisions")
+
+
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_metric(spark, data_dir, "latest_state")
+
+
+def stream_stale_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_metric(spark, data_dir, "stale_commands")
+
+
+def recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.recent_windows(stream_congestion(spark, data_dir))
+
+
+def record_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "recorded")
+    recorder.record(spark, table_path(data_dir, "bus_messages"), out, once=True)
+    return spark.read.schema(recorder.recorded_observation_schema(spark)).parquet(os.path.join(out, "observations"))

@@ -8,7 +8,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lanewise") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "lanewise", checkpoint: str | None = None
+) -> SparkSession:
     """A local session with the settings every job here assumes (UTC, ANSI, AQE)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -22,9 +24,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lanew
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder that lineage cuts and stream checkpoints go to.
 
@@ -32,11 +39,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     the cluster).  Only when the session leaves it unset - local development and
     tests - a fresh private folder is created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_FALLBACK.get(id(sc))
     if not configured:
         configured = tempfile.mkdtemp(prefix="lanewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc = spark.sparkContext
+        _LOCAL_FALLBACK[id(sc)] = configured
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured

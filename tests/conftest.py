@@ -12,9 +12,8 @@ time.tzset()
 def spark():
     from lanewise.session import local_session
 
-    s = local_session(cores=8, shuffle_partitions=8, app="lanewise-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lanewise-test-ckpt-"))
+    s = local_session(cores=8, shuffle_partitions=8, app="lanewise-tests",
+                      checkpoint=tempfile.mkdtemp(prefix="lanewise-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
