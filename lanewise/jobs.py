@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import catalogue, commands, experiments, proximity, reports, windows
+from lanewise.operators import catalogue, commands, experiments, proximity, reports, spatial, windows
 from lanewise.operators import features as feat
 from lanewise.plans import graphs, lanegraph
 from lanewise.sources import bus
@@ -338,3 +338,18 @@ def record_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "recorded")
     recorder.record(spark, table_path(data_dir, "bus_messages"), out, once=True)
     return spark.read.schema(recorder.recorded_observation_schema(spark)).parquet(os.path.join(out, "observations"))
+
+
+# ---------------------------------------------------------------- positions against the map
+def off_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.off_road(_t(spark, data_dir, "snapshots"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps"))
+
+
+def junction_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.junction_occupancy(
+        _t(spark, data_dir, "snapshots"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps")
+    )
+
+
+def route_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.route_choice(_t(spark, data_dir, "commands"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps"))
