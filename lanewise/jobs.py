@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import catalogue, commands, experiments, proximity, reports, spatial, windows
 from lanewise.operators import features as feat
-from lanewise.plans import graphs, lanegraph
+from lanewise.plans import bundle, graphs, lanegraph
 from lanewise.sources import bus
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
@@ -353,3 +353,23 @@ def junction_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.route_choice(_t(spark, data_dir, "commands"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps"))
+
+
+# ---------------------------------------------------------------- write-side jobs
+def compact_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compacted observations (snapshots are compacted alike by ``compact_snapshots``)."""
+    return bundle.compact_observations(_t(spark, data_dir, "observations"))
+
+
+def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bundle for the latest run (by start time), with the run started just before it
+    as the regression baseline when there is one."""
+    cat = catalogue.run_catalogue(_t(spark, data_dir, "runs"), _t(spark, data_dir, "observations"))
+    ordered = cat.where(F.col("started_at").isNotNull()).orderBy(F.col("started_at").desc(), F.col("run_id").desc())
+    top = ordered.select("run_id").limit(2).collect()
+    if not top:
+        return spark.createDataFrame([], "report string, status string, rows bigint")
+    run_id = top[0]["run_id"]
+    baseline = top[1]["run_id"] if len(top) > 1 else None
+    out = scratch_path(spark, "reports")
+    return bundle.report_bundle(spark, _t(spark, data_dir, "observations"), run_id, out, baseline)
