@@ -11,18 +11,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanewise.functions.geometry import wrap_angle
-from lanewise.schemas import CORRIDOR
+from pyspark.sql.types import ArrayType, StructType
 
+from lanewise.schemas import CORRIDOR, CORRIDOR_POINT
 
-def parse_corridor(text: Column) -> Column:
+
+def parse_corridor(text: Column, fields: tuple[str, ...] | None = None) -> Column:
     """Parsed corridor points in order.
 
     NULL when the text is NULL, empty, invalid JSON or not a JSON array (``from_json``
     would otherwise wrap a bare object into a one-element array); ``[]`` gives an empty
-    array.  A field of the wrong type becomes NULL inside its point.
+    array.  A field of the wrong type becomes NULL inside its point.  ``fields`` keeps
+    only the named point fields, which makes parsing markedly cheaper.
     """
+    schema = CORRIDOR
+    if fields is not None:
+        point = StructType([f for f in CORRIDOR_POINT.fields if f.name in fields])
+        schema = ArrayType(point)
     is_array = F.ltrim(text).startswith("[")
-    return F.when(is_array, F.from_json(text, CORRIDOR))
+    return F.when(is_array, F.from_json(text, schema))
 
 
 def nearest_distance(corridor: Column, x: Column, y: Column) -> Column:

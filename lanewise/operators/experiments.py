@@ -53,7 +53,7 @@ def controller_inputs(obs: DataFrame, horizons: list[int] = HORIZON_GRID) -> Dat
     """Per deduplicated observation: signed lateral error, heading error and the least
     speed limit over each look-ahead horizon (computed once per row)."""
     d = dedup_observations(obs, ["x", "y", "heading", "speed", "speed_limit", "corridor_json"])
-    d = d.withColumn("corridor", parse_corridor(F.col("corridor_json"))).drop("corridor_json")
+    d = d.withColumn("corridor", parse_corridor(F.col("corridor_json"), ("x", "y", "heading", "speed_limit"))).drop("corridor_json")
     near = nearest_point(F.col("corridor"), F.col("x"), F.col("y"))
     d = d.withColumn("_np", near)
     dx = F.col("x") - F.col("_np.px")
@@ -145,7 +145,7 @@ def replay_outcome(obs: DataFrame, vehicle_length: float = DEFAULT_VEHICLE_LENGT
 
 def _dev_rows(obs: DataFrame) -> DataFrame:
     d = dedup_observations(obs, ["x", "y", "speed", "speed_limit", "corridor_len", "corridor_json"])
-    return d.withColumn("dev", nearest_distance(parse_corridor(F.col("corridor_json")), F.col("x"), F.col("y")))
+    return d.withColumn("dev", nearest_distance(parse_corridor(F.col("corridor_json"), ("x", "y")), F.col("x"), F.col("y")))
 
 
 def scenario_summary(obs: DataFrame, runs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ MOVING_SPEED = 0.1
 def with_deviation(obs: DataFrame, extra: list[str]) -> DataFrame:
     """Deduplicated observations with ``dev`` = nearest corridor-point distance."""
     d = dedup_observations(obs, ["x", "y", "speed", "corridor_len", "corridor_json", *extra])
-    corridor = parse_corridor(F.col("corridor_json"))
+    corridor = parse_corridor(F.col("corridor_json"), ("x", "y"))
     return d.withColumn("dev", nearest_distance(corridor, F.col("x"), F.col("y")))
 
 
@@ -79,7 +79,7 @@ def speed_profile(obs: DataFrame) -> DataFrame:
     """Per (run_id, point lane_id, 5-point corridor bin): vehicle speed against corridor limit."""
     d = dedup_observations(obs, ["speed", "corridor_json"]).where(F.col("speed") > MOVING_SPEED)
     items = d.select(
-        "run_id", "speed", F.posexplode(parse_corridor(F.col("corridor_json"))).alias("pos", "p")
+        "run_id", "speed", F.posexplode(parse_corridor(F.col("corridor_json"), ("speed_limit", "lane_id"))).alias("pos", "p")
     )
     items = items.select(
         "run_id",
