@@ -42,6 +42,42 @@ def with_sequence(
     )
 
 
+def with_adjacent(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    cols: list[str],
+    step: int,
+    prefix: str,
+    bucket: int = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Columns of the next (``step`` = 1) or previous (``step`` = -1) row within ``keys``.
+
+    ``lead``/``lag`` run inside (key, time bucket) windows; the last (first) row of a
+    bucket takes its neighbour from the first (last) row of the next (previous)
+    non-empty bucket, found in a per-bucket table that is tiny next to the data.
+    The patch join is keyed like the window, so the data is shuffled only once.
+    """
+    assert step in (1, -1)
+    x = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    shift = F.lead if step == 1 else F.lag
+    x = x.select("*", shift(F.col(order)).over(w).alias("_nb_order"),
+                 *[shift(F.col(c)).over(w).alias(f"_nb_{c}") for c in cols])
+    payload = F.struct(F.col(order).alias("_o"), *[F.col(c).alias(c) for c in cols])
+    edge = F.min_by(payload, F.col(order)) if step == 1 else F.max_by(payload, F.col(order))
+    per_bucket = x.groupBy(*keys, "_bucket").agg(edge.alias("_edge"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    per_bucket = per_bucket.select(*keys, "_bucket", shift(F.col("_edge")).over(across).alias("_patch"))
+    j = x.join(per_bucket, [*keys, "_bucket"], "left")
+    at_edge = F.col("_nb_order").isNull()
+    out = j.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(at_edge, F.col("_patch")[c]).otherwise(F.col(f"_nb_{c}")).alias(prefix + c) for c in cols],
+    )
+    return out
+
+
 def with_neighbours(
     df: DataFrame,
     keys: list[str],
@@ -56,6 +92,12 @@ def with_neighbours(
     ``{prefix[k]}{col}`` (default ``next{k}_`` / ``prev{k}_``), NULL when the
     neighbour does not exist.
     """
+    if set(wanted) <= {1, -1}:
+        out = df
+        for k, cols in wanted.items():
+            p = (prefix or {}).get(k) or (f"next{k}_" if k > 0 else f"prev{-k}_")
+            out = with_adjacent(out, keys, order, list(cols), k, p, bucket)
+        return out
     seq = with_sequence(df, keys, order, bucket, name="_seq")
     out = seq
     for k, cols in wanted.items():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.corridor import heading_error, nearest_distance, parse_corridor, upcoming_limit
 from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.stats import hash_unit
+from lanewise.session import checkpoint_dir
 from lanewise.sources.recorded import OBS_KEY, blank_to_null, dedup_observations
 
 MOVING_SPEED = 0.1
@@ -85,8 +86,12 @@ def undersample(df: DataFrame, group: str, seed: str = SEED, factor: int = BALAN
     """Keep each row with probability min(1, factor * rarest / count of its group).
 
     The rarest group size is a scalar subquery; the per-group fraction is a join
-    with one row per group.  NULL is its own group.
+    with one row per group.  NULL is its own group.  The input is checkpointed to the
+    shared checkpoint folder first, so it is computed once for both uses.
     """
+    checkpoint_dir(df.sparkSession)
+    # the rows feed both the group counts and the filter: materialise them once
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_c"))
     least = counts.agg(F.min("_c")).scalar()
     fractions = counts.select(
