@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import catalogue, commands, experiments, proximity, reports, spatial, windows
 from lanewise.operators import features as feat
-from lanewise.plans import bundle, graphs, lanegraph
+from lanewise.plans import bundle, graphs, lanegraph, mapmatch
 from lanewise.sources import bus
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
@@ -373,3 +373,15 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = top[1]["run_id"] if len(top) > 1 else None
     out = scratch_path(spark, "reports")
     return bundle.report_bundle(spark, _t(spark, data_dir, "observations"), run_id, out, baseline)
+
+
+# ---------------------------------------------------------------- map matching
+def map_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapmatch.map_match(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps"))
+
+
+def corridor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapmatch.corridor_walk(
+        _t(spark, data_dir, "observations"), _t(spark, data_dir, "commands"),
+        _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps"),
+    )
