@@ -28,34 +28,42 @@ def with_deviation(obs: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def moving_with_corridor(obs: DataFrame, extra: list[str]) -> DataFrame:
-    d = with_deviation(obs, extra)
-    return d.where(
-        (F.col("speed") > MOVING_SPEED) & (F.col("corridor_len") > 0) & F.col("dev").isNotNull()
-    )
+    """Moving ticks with a corridor and their deviation (NULL when it is unknown).
+
+    Callers aggregate with NULL-ignoring functions and count ``dev`` rather than
+    filtering on it: a filter on ``dev`` would be pushed below the projection and the
+    corridor parsed twice.
+    """
+    d = dedup_observations(obs, ["x", "y", "speed", "corridor_len", "corridor_json", *extra])
+    d = d.where((F.col("speed") > MOVING_SPEED) & (F.col("corridor_len") > 0))
+    corridor = parse_corridor(F.col("corridor_json"), ("x", "y"))
+    return d.withColumn("dev", nearest_distance(corridor, F.col("x"), F.col("y")))
 
 
 def lateral_deviation_by_road(obs: DataFrame) -> DataFrame:
     """Per (run_id, road_id): n, nearest-rank p50/p95/p99, mean and max deviation."""
     d = moving_with_corridor(obs, ["road_id"]).withColumn("road_id", blank_to_null(F.col("road_id")))
-    return d.groupBy("run_id", "road_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    agg = d.groupBy("run_id", "road_id").agg(
+        F.count("dev").alias("n"),
         nearest_rank("dev", 0.5).alias("p50"),
         nearest_rank("dev", 0.95).alias("p95"),
         nearest_rank("dev", 0.99).alias("p99"),
         F.avg("dev").alias("mean_dev"),
         F.max("dev").alias("max_dev"),
     )
+    return agg.where(F.col("n") > 0)
 
 
 def lateral_deviation_by_vehicle(obs: DataFrame) -> DataFrame:
     """Per (run_id, vehicle_id): n and nearest-rank p50/p95/p99 of deviation."""
     d = moving_with_corridor(obs, [])
-    return d.groupBy("run_id", "vehicle_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    agg = d.groupBy("run_id", "vehicle_id").agg(
+        F.count("dev").alias("n"),
         nearest_rank("dev", 0.5).alias("p50"),
         nearest_rank("dev", 0.95).alias("p95"),
         nearest_rank("dev", 0.99).alias("p99"),
     )
+    return agg.where(F.col("n") > 0)
 
 
 def deviation_histogram_by_road_type(
@@ -68,8 +76,10 @@ def deviation_histogram_by_road_type(
     typed = with_road_type(d, runs, maps)
     w = F.lit(float(bin_width))
     binned = typed.withColumn("bin_start", F.floor(F.col("dev") / w) * w)
+    # NULL deviations form a NULL bin that is dropped after aggregating
     counts = binned.groupBy("road_type", "bin_start").agg(F.count(F.lit(1)).alias("n"))
-    totals = binned.groupBy("road_type").agg(F.count(F.lit(1)).alias("_total"))
+    counts = counts.where(F.col("bin_start").isNotNull())
+    totals = counts.groupBy("road_type").agg(F.sum("n").alias("_total"))
     return counts.join(totals, "road_type").select(
         "road_type", "bin_start", "n", (F.col("n") / F.col("_total")).alias("share")
     )
@@ -170,7 +180,7 @@ def regression_report(obs: DataFrame, baseline_runs: DataFrame, candidate_runs:
     ``baseline_runs`` / ``candidate_runs`` are DataFrames with a ``run_id`` column, so
     the run sets never pass through the driver.  A run in both sets counts on both sides.
     """
-    d = with_deviation(obs, []).where((F.col("speed") > MOVING_SPEED) & F.col("dev").isNotNull())
+    d = with_deviation(obs, []).where(F.col("speed") > MOVING_SPEED)
     base = d.join(baseline_runs.select("run_id").distinct(), "run_id", "left_semi").select(
         F.lit("b").alias("side"), "dev"
     )
