@@ -42,7 +42,11 @@ def _feature_frame(obs: DataFrame, next_cols: list[str] | None = None) -> DataFr
         obs,
         ["x", "y", "heading", "speed", "corridor_len", "lane_id", "road_id", "speed_limit", "at_junction", "corridor_json"],
     )
-    corridor = parse_corridor(F.col("corridor_json"), ("x", "y", "heading", "speed_limit"))
+    # parse once in its own projection; the three features below then share it
+    d = d.withColumn("corridor", parse_corridor(F.col("corridor_json"), ("x", "y", "heading", "speed_limit"))).drop(
+        "corridor_json"
+    )
+    corridor = F.col("corridor")
     d = d.select(
         *OBS_KEY,
         "x", "y", "heading", "speed", "corridor_len", "at_junction",
