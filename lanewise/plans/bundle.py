@@ -13,8 +13,10 @@ from lanewise.sources.recorded import OBS_COLUMNS, SNAPSHOT_COLUMNS, _dedup
 MINUTE_FORMAT = "yyyyMMdd'T'HHmm"
 
 
-def _event_minute() -> F.Column:
-    return F.date_format(F.timestamp_millis(F.col("t")), MINUTE_FORMAT)
+def _event_minute(df: DataFrame) -> F.Column:
+    from lanewise.streaming.recorder import utc_minute
+
+    return utc_minute(F.col("t"), df.sparkSession.conf.get("spark.sql.session.timeZone"))
 
 
 def compact_observations(obs: DataFrame) -> DataFrame:
@@ -22,14 +24,14 @@ def compact_observations(obs: DataFrame) -> DataFrame:
     original columns, ``minute`` replaced by the UTC minute of event time t."""
     order = [F.col("minute"), F.col("corridor_json").isNull(), F.col("corridor_json")]
     d = _dedup(obs, ["run_id", "vehicle_id", "t"], order, OBS_COLUMNS)
-    return d.withColumn("minute", _event_minute()).select(*OBS_COLUMNS)
+    return d.withColumn("minute", _event_minute(d)).select(*OBS_COLUMNS)
 
 
 def compact_snapshots(snap: DataFrame) -> DataFrame:
     """Snapshots by the same rule: least minute, then least color."""
     order = [F.col("minute"), F.col("color").isNull(), F.col("color")]
     d = _dedup(snap, ["run_id", "vehicle_id", "t"], order, SNAPSHOT_COLUMNS)
-    return d.withColumn("minute", _event_minute()).select(*SNAPSHOT_COLUMNS)
+    return d.withColumn("minute", _event_minute(d)).select(*SNAPSHOT_COLUMNS)
 
 
 def write_compacted(df: DataFrame, path: str) -> None:

@@ -19,6 +19,11 @@ from lanewise.streaming.source import bus_stream, run_to_end, trigger_kwargs
 MINUTE_FORMAT = "yyyyMMdd'T'HHmm"
 
 
+def utc_minute(t: F.Column, session_tz: str) -> F.Column:
+    """UTC wall-clock minute of epoch-ms ``t`` as yyyyMMddTHHmm, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(F.timestamp_millis(t), session_tz), MINUTE_FORMAT)
+
+
 def recorded_observations(decoded: DataFrame) -> DataFrame:
     o = busdec.observation_fields(decoded.where(F.col("subject").startswith("sim.obs.")))
     valid = o.where(F.col("is_object") & F.col("t_ok") & F.col("xy_ok") & F.col("speed_ok") & F.col("id_ok"))
@@ -26,7 +31,7 @@ def recorded_observations(decoded: DataFrame) -> DataFrame:
     first = F.get(corridor, 0)
     return valid.select(
         F.col("capture_id").alias("run_id"),
-        F.date_format(F.timestamp_millis(F.col("t")), MINUTE_FORMAT).alias("minute"),
+        utc_minute(F.col("t"), decoded.sparkSession.conf.get("spark.sql.session.timeZone")).alias("minute"),
         "t",
         "t_iso",
         F.col("id").alias("vehicle_id"),
@@ -53,7 +58,7 @@ def recorded_snapshots(decoded: DataFrame) -> DataFrame:
     v = busdec.snapshot_vehicles(s)
     return v.select(
         F.col("capture_id").alias("run_id"),
-        F.date_format(F.timestamp_millis(F.col("t")), MINUTE_FORMAT).alias("minute"),
+        utc_minute(F.col("t"), decoded.sparkSession.conf.get("spark.sql.session.timeZone")).alias("minute"),
         "t", "t_iso", F.col("id").alias("vehicle_id"), "x", "y", "heading", "length", "width", "color",
     )
 
