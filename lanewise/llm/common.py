@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def text_chunks(texts: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, li
         yield first, held
 
 
+def text_slices(batch: pa.RecordBatch, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose texts have about ``limit`` bytes, or one long text."""
+    ends = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())).to_pylist()
+    first = done = 0
+    for i, end in enumerate(ends):
+        if end - done >= limit or i == len(ends) - 1:
+            yield batch.slice(first, i + 1 - first)
+            first, done = i + 1, end
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Rows of a stream sorted by ``keys``, as one table for each run of equal keys.
 

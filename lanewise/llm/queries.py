@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import decontaminate, jaccard, language_id, quality, sharding, toxicity
+from lanewise.llm import decontaminate, jaccard, language_id, language_model, packing, phrases, quality, sharding, token_codes, toxicity
 from lanewise.llm.compression import fold
+from lanewise.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     known = language_id.language_dictionaries(documents.where(~held))
     found = documents.select("doc_id", held.alias("held_out"), language_id.language_of(known)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def coded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token codes and read them back."""
+    path = scratch_path(spark, "token-codes")
+    token_codes.write_codes(_table(spark, data_dir, "documents"), path)
+    return token_codes.read_documents(spark, path)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six sevenths of them."""
+    documents = _table(spark, data_dir, "documents")
+    held = fold(7, 2)
+    return language_model.score_documents(documents, language_model.fit(documents.where(~held)), held)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    found = phrases.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    spaces = f"[{quality.SPACES}]+"
+    line = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(quality.SPACES)), spaces, " ")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(line, 256).alias("kept_sha256"))

@@ -47,6 +47,11 @@ def words_of(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.nd
 
     ``lower`` folds A-Z only.
     """
+    return words_and_endings(texts, lower)[:2]
+
+
+def words_and_endings(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``words_of``, with the last two bytes of each word as one number."""
     data = b"\n".join(texts)
     data = np.frombuffer(data.lower() if lower else data, np.uint8)
     gap = np.ones(len(data) + 2, bool)
@@ -65,7 +70,10 @@ def words_of(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.nd
         i = j
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     edges = np.concatenate([[0], np.cumsum(lengths)])
-    return mix(hashes), np.searchsorted(starts, edges)
+    endings = np.zeros(0, np.int64)
+    if len(starts):
+        endings = data[ends - 1].astype(np.int64) * 256 + np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0)
+    return mix(hashes), np.searchsorted(starts, edges), endings
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
