@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.common import deal, light, parked, text_chunks
-from lanewise.llm.words import ngrams, words_of
+from lanewise.llm.words import mix, ngrams, words_of
 
 WINDOW = 13
 #: Any 13-word window covers one of the seven-word phrases that start at every seventh word.
@@ -34,7 +34,11 @@ def words(text: str | None) -> list[str]:
 
 
 def _window_blobs(parts: int):
-    """Window hashes of all documents, dealt by hash: for each part, hashes and their documents as packed arrays."""
+    """Window hashes of all documents, in parts: for each part, hashes and their documents as packed arrays.
+
+    A window's part follows from its least phrase hash. Neighbouring windows mostly share that, so
+    the windows of one passage meet in few parts.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,10 +48,14 @@ def _window_blobs(parts: int):
                 grams = ngrams(held, WINDOW)
                 owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))[: len(grams)]
                 inside = np.arange(len(grams)) + WINDOW <= bounds[1:][owner]
-                grams, owner = grams[inside], owner[inside]
-                part = (grams % np.uint64(parts)).astype(np.int32)
+                low = ngrams(held, PHRASE)
+                least = low[: len(grams)].copy()
+                for k in range(1, WINDOW - PHRASE + 1):
+                    np.minimum(least, low[k : k + len(grams)], out=least)
+                grams, owner, least = grams[inside], owner[inside], least[inside]
+                part = (mix(least) % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
-                grams, owner = (grams[order] // np.uint64(parts)), owner[order]
+                grams, owner = grams[order], owner[order]
                 edges = np.searchsorted(part[order], np.arange(parts + 1))
                 rows = [(p, a, b) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 names = ids[first : first + len(texts)].astype("<i8")
