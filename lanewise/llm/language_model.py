@@ -28,11 +28,11 @@ END = np.uint64(0)
 #: Classes: END, single frequent words, and the other words by their last two bytes.
 SINGLE, ENDINGS = 15, 16
 CLASSES = 1 + SINGLE + ENDINGS
-#: Rows of the weight table that features are hashed to.
+#: Rows of the weight table that features are hashed to; 65,536 at most.
 ROWS = 1 << 14
 ROUNDS, RATE, STEP = 2, 0.3, 4096
 #: Words whose counts every task holds.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 
 
 @dataclass
@@ -70,7 +70,7 @@ def features_of(tokens: np.ndarray) -> list[np.ndarray]:
     last = np.concatenate([[END], tokens[:-1]])
     skip = np.concatenate([[END], last[:-1]])
     skip[last == END] = END
-    return [(mix(x) % np.uint64(ROWS)).astype(np.int64) for x in (
+    return [(mix(x) % np.uint64(ROWS)).astype(np.uint16) for x in (
         last + np.uint64(1), skip + np.uint64(2), last * np.uint64(3) + mix(skip + np.uint64(3)))]
 
 
@@ -94,9 +94,11 @@ def descend(weights: np.ndarray, tokens: np.ndarray, classes: np.ndarray) -> Non
         wrong[np.arange(len(wrong)), classes[i : i + STEP]] -= 1
         for f in rows:
             order = np.argsort(f, kind="stable")
-            held, starts, counts = np.unique(f[order], return_index=True, return_counts=True)
+            ordered = f[order]
+            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+            held, counts = ordered[starts], np.diff(np.append(starts, len(ordered)))
             # a row's step is its mean error, so that frequent features don't overshoot
-            weights[held] -= RATE * np.add.reduceat(wrong[order], starts) / np.sqrt(counts)[:, None]
+            weights[held] -= RATE * np.add.reduceat(wrong[order], starts) / np.sqrt(counts, dtype=np.float32)[:, None]
 
 
 def count_words(training: DataFrame) -> DataFrame:
