@@ -300,6 +300,8 @@ def _stream_metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     watermark (end-of-replay marker + restart from the checkpoint) and read the sink."""
     landed = _landed(spark, data_dir)
     out = os.path.join(landed, "metrics")
+    if name in ("near_collisions", "stale_commands"):
+        landing.add_closing_tick(spark, landed)  # these report every tick, not closed windows only
     metrics.run_metric(name, spark, landed, out, once=True)
     landing.mark_end_of_replay(spark, landed)
     _, sink, schema = metrics.run_metric(name, spark, landed, out, once=True)

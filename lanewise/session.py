@@ -40,8 +40,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     tests - a fresh private folder is created and registered.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_FALLBACK.get(id(sc))
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_FALLBACK.get(id(sc))
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="lanewise-ckpt-")
         _LOCAL_FALLBACK[id(sc)] = configured
     if sc.getCheckpointDir() is None:

@@ -30,6 +30,11 @@ def is_number(v: Column, path: str) -> Column:
     return F.coalesce(k.isin(*NUMERIC_KINDS) | k.startswith("DECIMAL"), F.lit(False))
 
 
+def has_value(v: Column, path: str) -> Column:
+    """Whether the path exists and isn't a JSON null."""
+    return F.coalesce(json_kind(v, path) != "VOID", F.lit(False))
+
+
 def is_string(v: Column, path: str) -> Column:
     return F.coalesce(json_kind(v, path) == "STRING", F.lit(False))
 
@@ -71,7 +76,7 @@ def observation_fields(d: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.speed", "double").alias("speed"),
         F.try_variant_get(v, "$.lane_corridor", CORRIDOR.simpleString()).alias("corridor"),
         F.try_variant_get(v, "$.junction.at_edge", "string").alias("junction_at_edge"),
-        F.try_variant_get(v, "$.junction", "variant").isNotNull().alias("has_junction"),
+        has_value(v, "$.junction").alias("has_junction"),
     )
 
 

@@ -55,7 +55,7 @@ def decoded(bus: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.heading", "double").alias("heading"),
         F.try_variant_get(v, "$.speed", "double").alias("speed"),
         F.try_variant_get(v, "$.lane_corridor", busdec.CORRIDOR.simpleString()).alias("corridor"),
-        F.try_variant_get(v, "$.junction", "variant").isNotNull().alias("has_junction"),
+        busdec.has_value(v, "$.junction").alias("has_junction"),
         F.try_variant_get(v, "$.junction.at_edge", "string").alias("junction_at_edge"),
         F.try_variant_get(v, "$.desired_accel", "double").alias("desired_accel"),
         F.try_variant_get(v, "$.desired_steer", "double").alias("desired_steer"),
@@ -154,6 +154,26 @@ def landed_schema(spark: SparkSession):
 END_OF_REPLAY_BATCH = 2_147_483_647
 
 
+def add_closing_tick(spark: SparkSession, out_dir: str, beyond_ms: int = 2 * LATE_AFTER_MS) -> None:
+    """Append one observation of a capture of its own, later than all others.
+
+    It moves the watermark past the last real tick of a replayed capture. It is alone in its capture
+    and ahead of the watermark itself, so pairs and command ages never include it.
+    """
+    messages = os.path.join(out_dir, "messages")
+    schema = landed_schema(spark)
+    landed = spark.read.schema(schema).parquet(messages)
+    last = landed.where("valid_tid or valid_cmd").agg((F.max("t") + beyond_ms).alias("t"))
+    given = {
+        "capture_id": F.lit("end of replay"), "id": F.lit(""), "t": F.col("t"), "event_time": F.timestamp_millis(F.col("t")),
+        **{f"valid_{n}": F.lit(n in ("pose", "tid")) for n in CLASSES}, **{f"late_{n}": F.lit(False) for n in CLASSES},
+        "first_copy": F.lit(True),
+    }
+    row = last.where("t is not null").select(
+        *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "batch_id"))
+    row.coalesce(1).write.mode("overwrite").parquet(os.path.join(messages, f"batch_id={END_OF_REPLAY_BATCH - 1}"))
+
+
 def mark_end_of_replay(spark: SparkSession, out_dir: str) -> None:
     """Append one empty file to the landed table.
 

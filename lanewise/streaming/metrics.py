@@ -276,8 +276,6 @@ def run_metric(name: str, spark: SparkSession, landed_dir: str, out_dir: str, on
 
 def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """Committed output of a sink (the file sink's log hides partial batches)."""
-    if not os.path.exists(sink):
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,7 +14,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(target).isFile():
         # a stream source needs a folder or a glob; this glob matches exactly the one file
         path = path[:-1] + "[" + path[-1] + "]"
     return r.parquet(path)

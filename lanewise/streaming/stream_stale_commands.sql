@@ -40,7 +40,6 @@ cm AS (
       AND coalesce(json_type(data, '$.desired_accel') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false)
       AND coalesce(json_type(data, '$.desired_steer') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false)
 ),
-lim AS (SELECT max(t) - 10000 AS wm FROM (SELECT t FROM v WHERE NOT coalesce(late, false) UNION ALL SELECT t FROM cm)),
 j AS (
     SELECT ob.capture_id, ob.id, ob.t, c.t AS ct, c.a, c.s
     FROM ob LEFT JOIN cm c ON c.capture_id = ob.capture_id AND c.id = ob.id AND c.t < ob.t
@@ -49,4 +48,4 @@ j AS (
 SELECT capture_id, id AS vehicle_id, t, t - ct AS command_age_ms, (ct IS NULL OR t - ct > 250) AS stale,
        CASE WHEN ct IS NULL OR t - ct > 250 THEN -2.0 ELSE a END AS applied_accel,
        CASE WHEN ct IS NULL OR t - ct > 250 THEN 0.0 ELSE s END AS applied_steer
-FROM j WHERE t <= (SELECT wm FROM lim)
+FROM j

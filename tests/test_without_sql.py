@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lanewise import jobs
+from lanewise.operators.spatial import junction_occupancy
 from lanewise.operators import experiments, features as feat, spatial
 from lanewise.plans import lanegraph, mapmatch
 from lanewise.sources.recorded import dedup_snapshots
@@ -57,32 +58,31 @@ def test_dataset_split_is_layout_independent(spark, data_root):
     assert one == many and len(one) > 0
 
 
-def test_junction_occupancy_brute_force(spark, data_root):
-    d = _dir(data_root, "sf0.01")
-    snap = read_table(spark, d, "snapshots")
-    runs = {r.run_id: r.map_id for r in read_table(spark, d, "runs").collect()}
-    maps = {r.map_id: r.junctions for r in read_table(spark, d, "road_maps").collect()}
-    got = {(r.run_id, r.junction_id): (r.ticks, r.vehicles) for r in jobs.junction_occupancy(spark, d).collect()}
-    want = {}
-    seen = {}
-    for r in dedup_snapshots(snap, ["x", "y"]).collect():
-        for j in maps.get(runs.get(r.run_id), []) or []:
-            hw, arm = j.laneWidth, 10.0
-            dx, dy = r.x - j.x, r.y - j.y
-            closed = -1
-            if j.junctionType == "t-junction":
-                closed = round(math.fmod(j.rotation / (math.pi / 2), 4)) % 4
-            inside = (abs(dx) <= hw and abs(dy) <= hw) or (
-                (closed != 0 and abs(dx) <= hw and -arm <= dy <= 0)
-                or (closed != 1 and abs(dy) <= hw and 0 <= dx <= arm)
-                or (closed != 2 and abs(dx) <= hw and 0 <= dy <= arm)
-                or (closed != 3 and abs(dy) <= hw and -arm <= dx <= 0)
-            )
-            if inside:
-                k = (r.run_id, j.id)
-                want[k] = want.get(k, 0) + 1
-                seen.setdefault(k, set()).add(r.vehicle_id)
-    assert got == {k: (n, len(seen[k])) for k, n in want.items()}
+def test_junction_occupancy_at_placed_points(spark, data_root):
+    d = _dir(data_root, "sf0.001")
+    snap, runs, maps = (read_table(spark, d, n) for n in ("snapshots", "runs", "road_maps"))
+    # made up for the test: a crossing, and T-junctions lacking their south, east, north and west arm
+    base = maps.first().asDict(recursive=True)
+    turns = [("4-way", None), *(("t-junction", k * math.pi / 2) for k in (0, 1, 2, 3)), ("t-junction", -math.pi / 2 + 0.1)]
+    base["map_id"] = "m"
+    base["junctions"] = [dict(base["junctions"][0], id=f"j{i}", x=100.0 * i, y=0.0, junctionType=kind, rotation=turn, laneWidth=3.0)
+                         for i, (kind, turn) in enumerate(turns)]
+    run = dict(runs.first().asDict(recursive=True), run_id="r", map_id="m")
+    arms = {"south": (0, -9), "east": (9, 0), "north": (0, 9), "west": (-9, 0), "centre": (3, -3), "edge": (10, 3), "out": (10.1, 0), "corner": (4, 4)}
+    like = snap.first().asDict()
+    rows = [dict(like, run_id="r", vehicle_id=name, t=i, x=100.0 * i + x, y=float(y)) for i in range(len(turns)) for name, (x, y) in arms.items()]
+    got = junction_occupancy(spark.createDataFrame(rows, snap.schema), spark.createDataFrame([run], runs.schema), spark.createDataFrame([base], maps.schema))
+    ticks = {r.junction_id: (r.ticks, r.first_t, r.last_t) for r in got.collect()}
+    # centre and edge, and three or four arms; the edge point lies on the east arm
+    assert ticks == {"j0": (6, 0, 0), "j1": (5, 1, 1), "j2": (4, 2, 2), "j3": (5, 3, 3), "j4": (5, 4, 4), "j5": (5, 5, 5)}
+
+
+def test_streams_report_the_last_ticks_on_any_path(spark, data_root):
+    d = _dir(data_root, "sf0.001")
+    stale = jobs.stream_stale_commands(spark, d)
+    last = read_table(spark, d, "bus_messages").where("subject like 'sim.obs.%'").selectExpr("max(try_variant_get(try_parse_json(data), '$.t', 'long')) t").first().t
+    assert stale.where("capture_id <> 'end of replay'").count() == stale.count() > 0
+    assert stale.agg(F.max("t")).first()[0] > last - 10_000
 
 
 def test_map_violations_on_broken_map(spark, data_root):
