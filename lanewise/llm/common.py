@@ -57,7 +57,7 @@ def text_chunks(texts: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, li
         yield first, held
 
 
-def text_slices(batch: pa.RecordBatch, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in slices whose texts have about ``limit`` bytes, or one long text."""
     ends = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())).to_pylist()
     first = done = 0
@@ -65,6 +65,7 @@ def text_slices(batch: pa.RecordBatch, limit: int = 8 << 20) -> Iterator[pa.Reco
         if end - done >= limit or i == len(ends) - 1:
             yield batch.slice(first, i + 1 - first)
             first, done = i + 1, end
+    pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

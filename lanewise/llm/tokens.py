@@ -7,6 +7,7 @@ encoded word by word, each with the space before it. Words repeat, and a worker
 from __future__ import annotations
 
 import os
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 
 FILE = "byte_bpe_50k.json"
 #: Words whose ids a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Words that are handed to the tokenizer as one text.
 TOGETHER = 64
 _AFTER_WORD = r"([^\s\p{Z}\x0b\x{85}]) "
@@ -49,7 +50,9 @@ class Encoder:
         self._widths = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         for token, i in self._tokenizer.get_vocab().items():
             self._widths[i] = len(token)  # a character of the vocabulary stands for a byte
-        self._forget()
+        self._places: dict[str, int] = {}
+        self._ids = np.empty(1 << 20, np.uint16 if len(self._widths) <= 1 << 16 else np.uint32)
+        self._bounds = np.zeros(1 << 18, np.int64)
 
     @classmethod
     def of(cls, path: str) -> "Encoder":
@@ -58,11 +61,6 @@ class Encoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._ids = np.empty(1 << 20, np.uint16 if len(self._widths) <= 1 << 16 else np.uint32)
-        self._bounds = np.zeros(1 << 18, np.int64)
-
     def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         first, start = len(self._places), self._bounds[len(self._places)]
         while first + len(words) >= len(self._bounds):
@@ -75,7 +73,7 @@ class Encoder:
 
     def _encode(self, words: list[str]) -> None:
         """Words that start with their only space are encoded together and cut apart by their bytes."""
-        joined = [w for w in words if w[:1] == " " and w[1:] and len(w.split()) == 1 and not w[-1].isspace() and not w[1].isspace()]
+        joined = [w for w in words if w[:1] == " " and w.split() == [w[1:]]]
         for part in (joined[i : i + 4096] for i in range(0, len(joined), 4096)):
             groups = ["".join(part[i : i + TOGETHER]) for i in range(0, len(part), TOGETHER)]
             ids = np.concatenate([e.ids for e in self._tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
@@ -106,12 +104,14 @@ class Encoder:
         starts = self._bounds[places]
         lengths = self._bounds[places + 1] - starts
         before = np.cumsum(lengths) - lengths
-        return self._ids[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))], lengths
+        spots = np.repeat((starts - before).astype(np.int32), lengths)
+        spots += np.arange(len(spots), dtype=np.int32)
+        return self._ids[spots], lengths
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text i has ids[bounds[i]:bounds[i + 1]], the last of them ``end``; null is empty."""
-        if len(self._places) > REMEMBERED:
-            self._forget()
+        if len(self._places) > REMEMBERED:  # the words met first are mostly the frequent ones
+            self._places = dict(islice(self._places.items(), REMEMBERED // 2))
         lists = split_words(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
