@@ -43,7 +43,7 @@ def _window_blobs(parts: int):
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for first, texts in text_chunks(batch.column("text"), 16 << 20):
+            for first, texts in text_chunks(batch.column("text"), 8 << 20):
                 held, bounds = words_of(texts)
                 grams = ngrams(held, WINDOW)
                 owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))[: len(grams)]
