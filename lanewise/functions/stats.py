@@ -1,25 +1,10 @@
-"""Distribution helpers: percentiles, seeded hash draws, safe ratios."""
+"""Seeded hash draws and safe ratios."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Relative rank accuracy of the percentile sketch.  Groups with fewer values than
-#: about half of this are answered exactly (the sketch keeps every value); larger
-#: groups have a rank error of at most n / ACCURACY while memory stays bounded.
-PERCENTILE_ACCURACY = 1_000_000
-
-
-def nearest_rank(col: Column | str, q: float, accuracy: int = PERCENTILE_ACCURACY) -> Column:
-    """Nearest-rank percentile: least value d with at least q*n values <= d.
-
-    Built on ``percentile_approx`` so that it aggregates partially on the map side and
-    never holds a whole group in memory.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile_approx(c, F.lit(q), F.lit(accuracy))
-
 
 def hash_unit(*parts: Column, salt: str) -> Column:
     """A uniform draw in [0, 1) from the row key: first 8 hex digits of md5 / 16^8.

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lanewise.functions.corridor import nearest_distance, nearest_point, parse_corridor
 from lanewise.functions.geometry import distance, wrap_angle
 from lanewise.functions.sequence import with_neighbours
-from lanewise.functions.stats import nearest_rank, safe_ratio
+from lanewise.functions.percentiles import summarise
+from lanewise.functions.stats import safe_ratio
 from lanewise.sources.recorded import OBS_KEY, dedup_observations
 
 MOVING_SPEED = 0.1
@@ -153,15 +154,10 @@ def scenario_summary(obs: DataFrame, runs: DataFrame) -> DataFrame:
     ranked by p95 (best first)."""
     arms = runs.where(F.col("scenario_id").isNotNull()).select("run_id", "scenario_id")
     d = _dev_rows(obs).where(F.col("speed") > MOVING_SPEED).join(arms, "run_id")
-    agg = d.groupBy("scenario_id").agg(
-        F.count_distinct("run_id").alias("runs"),
-        F.count(F.lit(1)).alias("n"),
-        F.avg("speed").alias("avg_speed"),
-        nearest_rank("dev", 0.5).alias("dev_p50"),
-        nearest_rank("dev", 0.95).alias("dev_p95"),
-        nearest_rank("dev", 0.99).alias("dev_p99"),
-        F.avg("dev").alias("dev_mean"),
-    )
+    figures = [F.count_distinct("run_id").alias("runs"), F.count("*").alias("n"), F.avg("speed").alias("avg_speed"), F.avg("dev").alias("dev_mean")]
+    agg = summarise(d.select("scenario_id", "run_id", "speed", "dev"), ["scenario_id"], figures, "dev",
+                    {"dev_p50": 0.5, "dev_p95": 0.95, "dev_p99": 0.99}).select(
+        "scenario_id", "runs", "n", "avg_speed", "dev_p50", "dev_p95", "dev_p99", "dev_mean")
     from pyspark.sql import Window
 
     # one row per arm: the ranking window sees only the (small) per-arm summary
@@ -175,16 +171,15 @@ def ab_report(obs: DataFrame, runs: DataFrame, near: DataFrame) -> DataFrame:
     arms = runs.select("run_id", arm.alias("arm")).where(F.col("arm").isNotNull())
     d = _dev_rows(obs).where(F.col("speed") > MOVING_SPEED).join(arms, "run_id")
     limited = F.col("speed_limit") > 0
-    agg = d.groupBy("arm").agg(
-        F.count(F.lit(1)).alias("n"),
+    figures = [
+        F.count("*").alias("n"),
         F.avg("dev").alias("dev_mean"),
-        nearest_rank("dev", 0.5).alias("dev_p50"),
-        nearest_rank("dev", 0.95).alias("dev_p95"),
         safe_ratio(
             F.count(F.when(limited & (F.col("speed") > F.col("speed_limit")), 1)).cast("double"),
             F.count(F.when(limited, 1)).cast("double"),
         ).alias("over_limit_share"),
-    )
+    ]
+    agg = summarise(d.select("arm", "speed", "speed_limit", "dev"), ["arm"], figures, "dev", {"dev_p50": 0.5, "dev_p95": 0.95})
     run_counts = arms.groupBy("arm").agg(F.count_distinct("run_id").alias("runs"))
     nc = near.join(arms, "run_id").groupBy("arm").agg(F.count(F.lit(1)).alias("near_collisions"))
     out = run_counts.join(agg, "arm", "left").join(nc, "arm", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.corridor import heading_error, nearest_distance, parse_corridor, upcoming_limit
+from lanewise.functions.percentiles import summarise
 from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.stats import hash_unit
 from lanewise.session import checkpoint_dir
@@ -158,48 +159,13 @@ def dataset_quality(split: DataFrame) -> DataFrame:
 STAT_FEATURES = ["lateral_dev_t", "heading_error", "speed_ratio", "upcoming_curv"]
 
 
-def feature_stats(train: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
-    """Mean, sample std, interpolated median and p95 (4 dp) of four features.
-
-    Interpolated percentiles need the values at two ranks around q*(n-1).  The
-    non-NULL counts are fetched first (four numbers), then every rank is read in one
-    pass with ``percentile_approx`` (exact while a feature has fewer than about
-    accuracy/2 values, bounded rank error beyond, bounded memory always).
-    """
-    counts = train.agg(*[F.count(c).alias(c) for c in STAT_FEATURES]).first()
-    rows = []
-    aggs = []
-    plan = {}
-    for c in STAT_FEATURES:
-        n = int(counts[c] or 0)
-        plan[c] = n
-        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__std")]
-        for tag, q in (("median", 0.5), ("p95", 0.95)):
-            if n == 0:
-                continue
-            pos = q * (n - 1)
-            lo = int(pos)
-            frac = pos - lo
-            hi = min(lo + 1, n - 1)
-            ranks = [(lo + 0.5) / n, (hi + 0.5) / n]
-            aggs.append(F.percentile_approx(c, F.lit(ranks), F.lit(accuracy)).alias(f"{c}__{tag}"))
-            plan[(c, tag)] = frac
-    r = train.agg(*aggs)
-    for c in STAT_FEATURES:
-        cols = [F.lit(c).alias("feature"), F.round(F.col(f"{c}__mean"), 4).alias("mean")]
-        cols.append(F.round(F.col(f"{c}__std"), 4).alias("std"))
-        for tag in ("median", "p95"):
-            if plan[c] == 0:
-                cols.append(F.lit(None).cast("double").alias(tag))
-                continue
-            v = F.col(f"{c}__{tag}")
-            frac = plan[(c, tag)]
-            cols.append(F.round(v[0] + (v[1] - v[0]) * F.lit(frac), 4).alias(tag))
-        rows.append(r.select(*cols))
-    out = rows[0]
-    for x in rows[1:]:
-        out = out.unionByName(x)
-    return out
+def feature_stats(train: DataFrame) -> DataFrame:
+    """Mean, sample std, interpolated median and p95 (4 dp) of four features, one row each."""
+    values = train.unpivot([], STAT_FEATURES, "feature", "value")
+    found = summarise(values, ["feature"], [F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")],
+                      "value", {"median": 0.5, "p95": 0.95}, interpolated=True)
+    names = train.sparkSession.createDataFrame([(f,) for f in STAT_FEATURES], "feature string")
+    return names.join(found, "feature", "left").select("feature", *[F.round(c, 4).alias(c) for c in ("mean", "std", "median", "p95")])
 
 
 def label_distribution(train: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.corridor import nearest_distance, parse_corridor
+from lanewise.functions.percentiles import summarise
 from lanewise.functions.sequence import carry_last_known, with_neighbours
-from lanewise.functions.stats import nearest_rank, safe_ratio
+from lanewise.functions.stats import safe_ratio
 from lanewise.sources.recorded import OBS_KEY, blank_to_null, dedup_observations
 
 #: Vehicles at or below this speed (m/s) count as standing.
 MOVING_SPEED = 0.1
+DEVIATION_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def with_deviation(obs: DataFrame, extra: list[str]) -> DataFrame:
@@ -43,27 +45,16 @@ def moving_with_corridor(obs: DataFrame, extra: list[str]) -> DataFrame:
 def lateral_deviation_by_road(obs: DataFrame) -> DataFrame:
     """Per (run_id, road_id): n, nearest-rank p50/p95/p99, mean and max deviation."""
     d = moving_with_corridor(obs, ["road_id"]).withColumn("road_id", blank_to_null(F.col("road_id")))
-    agg = d.groupBy("run_id", "road_id").agg(
-        F.count("dev").alias("n"),
-        nearest_rank("dev", 0.5).alias("p50"),
-        nearest_rank("dev", 0.95).alias("p95"),
-        nearest_rank("dev", 0.99).alias("p99"),
-        F.avg("dev").alias("mean_dev"),
-        F.max("dev").alias("max_dev"),
-    )
-    return agg.where(F.col("n") > 0)
+    figures = [F.count("dev").alias("n"), F.avg("dev").alias("mean_dev"), F.max("dev").alias("max_dev")]
+    found = summarise(d.select("run_id", "road_id", "dev"), ["run_id", "road_id"], figures, "dev", DEVIATION_PERCENTILES)
+    return found.where(F.col("n") > 0).select("run_id", "road_id", "n", *DEVIATION_PERCENTILES, "mean_dev", "max_dev")
 
 
 def lateral_deviation_by_vehicle(obs: DataFrame) -> DataFrame:
     """Per (run_id, vehicle_id): n and nearest-rank p50/p95/p99 of deviation."""
     d = moving_with_corridor(obs, [])
-    agg = d.groupBy("run_id", "vehicle_id").agg(
-        F.count("dev").alias("n"),
-        nearest_rank("dev", 0.5).alias("p50"),
-        nearest_rank("dev", 0.95).alias("p95"),
-        nearest_rank("dev", 0.99).alias("p99"),
-    )
-    return agg.where(F.col("n") > 0)
+    found = summarise(d.select("run_id", "vehicle_id", "dev"), ["run_id", "vehicle_id"], [F.count("dev").alias("n")], "dev", DEVIATION_PERCENTILES)
+    return found.where(F.col("n") > 0)
 
 
 def deviation_histogram_by_road_type(
@@ -181,17 +172,10 @@ def regression_report(obs: DataFrame, baseline_runs: DataFrame, candidate_runs:
     the run sets never pass through the driver.  A run in both sets counts on both sides.
     """
     d = with_deviation(obs, []).where(F.col("speed") > MOVING_SPEED)
-    base = d.join(baseline_runs.select("run_id").distinct(), "run_id", "left_semi").select(
-        F.lit("b").alias("side"), "dev"
-    )
-    cand = d.join(candidate_runs.select("run_id").distinct(), "run_id", "left_semi").select(
-        F.lit("c").alias("side"), "dev"
-    )
-    both = base.unionByName(cand)
-    agg = both.agg(
-        F.round(nearest_rank(F.when(F.col("side") == "b", F.col("dev")), 0.95), 4).alias("baseline_p95"),
-        F.round(nearest_rank(F.when(F.col("side") == "c", F.col("dev")), 0.95), 4).alias("candidate_p95"),
-    )
+    sides = baseline_runs.select("run_id", F.lit("baseline").alias("side")).union(
+        candidate_runs.select("run_id", F.lit("candidate").alias("side"))).distinct()
+    found = summarise(d.join(sides, "run_id").select("side", "dev"), ["side"], [F.count("dev").alias("n")], "dev", {"p95": 0.95})
+    agg = found.agg(*[F.round(F.max(F.when(F.col("side") == side, F.col("p95"))), 4).alias(f"{side}_p95") for side in ("baseline", "candidate")])
     change = F.round(
         safe_ratio(F.col("candidate_p95") - F.col("baseline_p95"), F.col("baseline_p95")) * 100, 2
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -56,3 +56,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     path = os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(4).hex()}")
     return path
+
+
+def parked(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the checkpoint folder and read back.
+
+    This cuts the lineage, fixes the rows for every later read, survives lost
+    executors and lets later steps read single columns.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
