@@ -13,6 +13,8 @@ from lanewise.session import parked
 
 #: Rows of a few numbers each that may be broadcast; larger sides are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Rows with whole texts that Python gets at a time.
+ROWS_AT_ONCE = 2500
 
 
 def light(df: DataFrame) -> DataFrame:
@@ -24,6 +26,17 @@ def light(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if few else df.hint("merge")
 
 
+def hand_over_fewer(spark: SparkSession) -> None:
+    """Let the session give Python at most ROWS_AT_ONCE rows at a time from now on.
+
+    Spark's default suits narrow rows; as many whole texts would fill the memory of executors and their Python
+    workers several times over. A lower setting stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_AT_ONCE:
+        spark.conf.set(key, ROWS_AT_ONCE)
+
+
 def deal(spark: SparkSession) -> int:
     """Partitions for work that Python does on whole partitions."""
     return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))

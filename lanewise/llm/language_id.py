@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.llm.common import hand_over_fewer
 from lanewise.llm.compression import Measure, distinct_words, in_pieces, sample_texts
 
 #: Bytes of a dictionary, and the texts (cut to so many characters) that it is made from.
@@ -60,6 +61,7 @@ def keep_known_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame
 
     Texts that are null, have no letter, or fit two languages equally well are rejected.
     """
+    hand_over_fewer(documents.sparkSession)
     predict = language_of(language_dictionaries(labelled))
     columns = documents.columns
     mark = "_language"

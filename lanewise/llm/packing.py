@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lanewise.llm.common import text_slices
+from lanewise.llm.common import hand_over_fewer, text_slices
 from lanewise.llm.tokens import Encoder, default_file
 
 TIERS = (2048, 1024, 512, 256)
@@ -78,6 +78,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
     Rows with null or repeated ids are packed like others; other columns are ignored.
     """
     tokenizer = tokenizer or default_file()
+    hand_over_fewer(documents.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = Encoder.of(tokenizer), TaskContext.get().partitionId()

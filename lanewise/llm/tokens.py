@@ -83,8 +83,9 @@ class Encoder:
         if len(joined) < len(words):
             held = set(joined)
             single = [w for w in words if w not in held]
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(single, add_special_tokens=False)]
-            self._add(single, np.array([i for ids in found for i in ids], np.int64), np.fromiter(map(len, found), np.int64, len(found)))
+            for part in (single[i : i + 4096] for i in range(0, len(single), 4096)):
+                found = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                self._add(part, np.array([i for ids in found for i in ids], np.int64), np.fromiter(map(len, found), np.int64, len(found)))
 
     def _learn(self, words: list[str]) -> None:
         """Words not met before; punctuation after a letter or digit is a token of its own kind and encoded apart."""
