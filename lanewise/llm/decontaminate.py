@@ -14,8 +14,8 @@ from lanewise.llm.common import light, parked
 from lanewise.llm.quality import word_list
 
 WINDOW = 8
-#: Words of a window that must not be placeholders.
-PLAIN = 5
+#: Words of a window that must not be placeholders, and how many words it may grow to for that.
+PLAIN, REACH = 5, 32
 #: Share of a benchmark text's windows that a document must hold.
 SHARE = 0.5
 UNITS = ("%", "cm", "mm", "km", "m", "kg", "g", "mg", "lb", "l", "ml", "s", "ms", "min", "h", "hours", "minutes", "seconds", "days",
@@ -35,10 +35,33 @@ def template(text: Column) -> Column:
     return F.lower(measured)
 
 
-def _windows(words: Column) -> Column:
-    """(hash, place) of each window; a shorter text is one window."""
-    held = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)]))
-    return F.slice(held, 1, F.when(F.size(words) == 0, 0).otherwise(F.greatest(F.lit(1), F.size(words) - (WINDOW - 1))))
+def _with_windows(texts: DataFrame) -> DataFrame:
+    """Adds ``words`` (of the template), ``even`` and ``loose``, windows as (at, upto, window) with ``window`` a hash.
+
+    ``even`` has a window of eight words for each place; a shorter text is one window. Where such a window has too few
+    plain words, ``loose`` has two more: one that goes on until it has enough of them, null if they are too far away or the
+    text ends, and one of the eight words with their values.
+    """
+    n, slots = F.size("words"), F.col("slots")
+    marked = texts.withColumn("words", word_list(template(F.col("text")))).withColumn(
+        "slots", F.array_compact(F.transform("words", lambda w, i: F.when(w.contains("\x01"), i))))
+    # a window is short of plain words if it covers a placeholder and the one that is WINDOW - PLAIN further on
+    short = F.zip_with(slots, F.slice(slots, WINDOW - PLAIN + 1, F.size(slots)), lambda p, q: F.when(
+        (q - p < WINDOW) & (n >= WINDOW), F.sequence(F.greatest(q - (WINDOW - 1), F.lit(0)), F.least(p, n - WINDOW))))
+    placed = marked.withColumn("short", F.array_distinct(F.flatten(F.array_compact(short)))).withColumn(
+        "values", F.when(F.size("short") > 0, word_list(F.lower("text"))))
+
+    def window(at, upto, key):
+        return F.struct(at.alias("at"), upto.alias("upto"), key.alias("window"))
+
+    even = F.transform("words", lambda w, i: window(i, i + WINDOW, F.xxhash64(w, *[F.get("words", i + k) for k in range(1, WINDOW)])))
+    ends = F.transform("short", lambda i: F.struct(i.alias("at"), F.get(F.filter(
+        F.sequence(i, F.least(i + REACH, n) - 1), lambda k: ~F.get("words", k).contains("\x01")), F.lit(PLAIN - 1)).alias("last")))
+    loose = F.transform(ends, lambda e: F.struct(
+        F.when(e["last"].isNotNull(), window(e["at"], e["last"] + 1, F.xxhash64(F.slice("words", e["at"] + 1, e["last"] - e["at"] + 1)))).alias("longer"),
+        window(e["at"], e["at"] + WINDOW, F.xxhash64(F.slice("values", e["at"] + 1, WINDOW))).alias("exact")))
+    count = F.when(n == 0, 0).otherwise(F.greatest(F.lit(1), n - (WINDOW - 1)))
+    return placed.withColumn("even", F.slice(even, 1, count)).withColumn("loose", loose)
 
 
 def _row_key(frame: DataFrame) -> Column:
@@ -50,8 +73,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark text: ``doc_id``, ``item_id``, ``share`` of its windows, ``changed``.
 
     ``changed`` tells that slot values differ. Texts are compared by windows of eight template
-    words; at least half of an item's windows must occur in order at one place. Items of fewer words match
-    only texts that equal them. Null and empty texts match nothing; repeated rows and repeated items give one row for each
+    words, or more where many of them are placeholders; at least half of an item's windows must occur at one place, where
+    words may be added or missing between them. Items of fewer words match only texts that equal them. Null and empty texts match nothing; repeated rows and repeated items give one row for each
     pair of ids. Other columns are ignored.
     """
     return leaks_by_row(documents, benchmark).groupBy("doc_id", "item_id").agg(
@@ -59,31 +82,39 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def leaks_by_row(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    items = parked(benchmark.where("text is not null").select("item_id", "text").distinct()
-                   .withColumn("item", F.xxhash64("item_id", "text")).withColumn("words", word_list(template(F.col("text"))))
-                   .select("item", "item_id", word_list(F.col("text")).alias("item_words"), "words", _windows(F.col("words")).alias("windows")), "items")
-    plain = F.size(F.filter(F.slice("words", F.col("item_at") + 1, WINDOW), lambda w: ~w.contains("\x01")))
-    keys = parked(items.select("item", "words", F.size("windows").alias("n_windows"), F.posexplode("windows").alias("item_at", "window"))
-                  .where((plain >= PLAIN) | (F.size("words") < WINDOW)).select("item", "n_windows", "item_at", "window"), "item-windows")
+    items = parked(_with_windows(benchmark.where("text is not null").select("item_id", "text").distinct())
+                   .withColumn("item", F.xxhash64("item_id", "text")).withColumn("item_words", word_list(F.col("text"))), "items")
+    chosen = F.concat(F.filter("even", lambda w: ~F.array_contains("short", w["at"])),
+                      F.transform("loose", lambda w: F.coalesce(w["longer"], w["exact"])))
+    keys = parked(items.select("item", F.size("words").alias("n_words"), F.size("even").alias("n_windows"), F.inline(chosen))
+                  .withColumnRenamed("at", "item_at"), "item-windows")
 
     rows = documents.where("text is not null").select("doc_id", "text")
-    spread = rows.select("doc_id", _row_key(rows).alias("row"), word_list(template(F.col("text"))).alias("words")).select(
-        "doc_id", "row", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
-    found = (spread.join(light(keys), "window").groupBy("doc_id", "row", "item", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
-             .agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("first"), F.max("item_at").alias("last")))
-    likely = parked(found.where(F.col("n") >= SHARE * F.col("n_windows")), "likely-leaks")
+    every = F.concat("even", F.filter(F.transform("loose", lambda w: w["longer"]), lambda w: w.isNotNull()), F.transform("loose", lambda w: w["exact"]))
+    spread = _with_windows(rows.withColumn("row", _row_key(rows))).select("doc_id", "row", F.inline(every)).drop("upto")
+    found = (spread.join(light(keys), "window").groupBy("doc_id", "row", "item", "n_words", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
+             .agg(F.collect_set(F.struct("item_at", "upto")).alias("held")))
+    # Added or missing words change the shift. Places are as long as the item and overlap by half, so two copies are two places.
+    place = lambda ahead: F.floor((F.col("shift") + ahead) / F.col("n_words"))
+    places = F.array(F.struct(F.lit(0).alias("half"), place(F.lit(0)).alias("place")),
+                     F.struct(F.lit(1).alias("half"), place(F.floor(F.col("n_words") / 2)).alias("place")))
+    likely = parked(found.withColumn("at", F.explode(places)).groupBy("doc_id", "row", "item", "n_windows", "at")
+                    .agg(F.sort_array(F.collect_list(F.struct(F.size("held").alias("n"), "shift", "held")), asc=False).alias("parts"))
+                    .withColumn("n", F.size(F.array_distinct(F.flatten(F.transform("parts", lambda p: p["held"]["item_at"])))))
+                    .where(F.col("n") >= SHARE * F.col("n_windows")), "likely-leaks")
 
     texts = rows.withColumn("row", _row_key(rows)).join(light(likely.select("row").distinct()), "row", "left_semi").dropDuplicates(["row"])
     pairs = (likely.join(texts.select("row", word_list(F.col("text")).alias("doc_words")), "row")
-             .join(items.select("item", "item_id", "item_words", "words"), "item"))
+             .join(items.select("item", "item_id", "item_words", "slots"), "item"))
     bare = lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    slots = F.transform(
-        F.filter(F.sequence("first", F.least(F.col("last") + WINDOW, F.size("words")) - 1), lambda k: F.get("words", k).contains("\x01")),
-        lambda k: F.struct(bare(F.get("item_words", k)).alias("item"), bare(F.get("doc_words", k + F.col("shift"))).alias("doc")))
-    judged = pairs.withColumn("slots", F.array_distinct(slots))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
+    # a slot's value is read where the longest part with a window over the slot has it
+    over = lambda k: F.get(F.filter("parts", lambda p: F.exists(p["held"], lambda h: (h["item_at"] <= k) & (k < h["upto"]))), F.lit(0))["shift"]
+    slots = F.transform(F.filter(F.transform("slots", lambda k: F.struct(k.alias("k"), over(k).alias("shift"))), lambda s: s["shift"].isNotNull()),
+                        lambda s: F.struct(bare(F.get("item_words", s["k"])).alias("item"), bare(F.get("doc_words", s["k"] + s["shift"])).alias("doc")))
+    judged = pairs.withColumn("values", F.array_distinct(slots))
+    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda s: s["item"])))
     return judged.where(consistent).select("doc_id", "row", "item_id", (F.col("n") / F.col("n_windows")).alias("share"),
-                                           F.exists("slots", lambda s: s["item"] != s["doc"]).alias("changed"))
+                                           F.exists("values", lambda s: s["item"] != s["doc"]).alias("changed"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
