@@ -7,10 +7,11 @@ documents of shards that still fit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.common import light, parked
+from lanewise.session import scratch_path
 
 LIMIT = 32 << 20
 #: Levels of the directory settled with one pass over the open rows.
@@ -23,26 +24,20 @@ def _prefix(key: str, bits: Column) -> Column:
 
 
 def shard_keys(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes`` of the text and ``key``.
+    """``doc_id``, ``n_bytes`` of the text, ``key`` and the whole row as ``document``.
 
     The first half of the key hashes id and text, and so is the same in any layout. The second
     half hashes the row's place in the input, and parts rows that are equal.
     """
     high = F.shiftleft(F.call_function("shiftrightunsigned", F.xxhash64("doc_id", "text"), F.lit(32)), 32)
     low = F.call_function("shiftrightunsigned", F.xxhash64("place"), F.lit(32))
-    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
-    return rows.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), high.bitwiseOR(low).alias("key"))
+    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("place"), F.struct("*").alias("document"))
+    return rows.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), high.bitwiseOR(low).alias("key"), "document")
 
 
-def assign_shards(documents: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """The shard of each row: ``doc_id``, ``n_bytes``, ``shard``, ``shard_bits``, ``shard_bytes``.
-
-    ``shard`` is the bucket's key prefix as 0s and 1s, ``root`` for an undivided table. A shard holds at most
-    ``limit`` bytes of text, unless it is a single longer text. Null and empty texts have 0 bytes; other
-    columns are ignored; an empty table has no shards.
-    """
-    open_rows = parked(shard_keys(documents), "keys")
-    settled = None
+def _directories(open_rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
+    """For each run of levels its last level and the bucket (bits, bucket) of each key prefix of that length that is settled there."""
+    found = []
     for depth in range(0, 64, LEVELS):
         last = depth + LEVELS
         leaves = open_rows.groupBy(_prefix("key", F.lit(last)).alias("leaf")).agg(
@@ -51,14 +46,48 @@ def assign_shards(documents: DataFrame, limit: int = LIMIT) -> DataFrame:
             "bucket", F.call_function("shiftrightunsigned", F.col("leaf"), F.lit(last) - F.col("bits")))
         fits = above.groupBy("bits", "bucket").agg(F.sum("size").alias("shard_bytes"), F.sum("n").alias("n")).where(
             (F.col("shard_bytes") <= limit) | (F.col("n") == 1) | (F.col("bits") == 64))
-        directory = parked(above.select("leaf", "bits", "bucket").join(fits.drop("n"), ["bits", "bucket"]).groupBy("leaf").agg(
-            F.min(F.struct("bits", "bucket", "shard_bytes")).alias("shard")), "directory")
-        placed = open_rows.withColumn("leaf", _prefix("key", F.lit(last))).join(light(directory), "leaf", "left")
-        done = placed.where("shard is not null").select("doc_id", "n_bytes", "shard.*")
-        settled = done if settled is None else settled.unionByName(done)
-        rest = placed.where("shard is null").select("doc_id", "n_bytes", "key")
+        directory = parked(above.select("leaf", "bits", "bucket").join(fits.select("bits", "bucket"), ["bits", "bucket"]).groupBy("leaf").agg(
+            F.min(F.struct("bits", "bucket")).alias("bucket")), "directory")
+        found.append((last, directory))
+        rest = open_rows.withColumn("leaf", _prefix("key", F.lit(last))).join(light(directory), "leaf", "left_anti").select("n_bytes", "key")
         if rest.isEmpty():
             break
         open_rows = parked(rest, "keys")
-    name = F.when(F.col("bits") == 0, F.lit("root")).otherwise(F.substring(F.lpad(F.bin("bucket"), 64, "0"), F.lit(65) - F.col("bits"), F.col("bits")))
-    return settled.select("doc_id", "n_bytes", name.alias("shard"), F.col("bits").alias("shard_bits"), "shard_bytes")
+    return found
+
+
+def write_shards(documents: DataFrame, path: str, limit: int = LIMIT) -> None:
+    """Writes all rows and columns to the new folder ``path``, with a folder ``shard=...`` for each shard.
+
+    ``shard`` is the bucket's key prefix as 0s and 1s, ``root`` for an undivided table; it replaces a column of that name. A
+    shard holds at most ``limit`` bytes of text, unless it is a single longer text.
+    """
+    keyed = parked(shard_keys(documents), "keys")  # a second pass might number equal rows differently
+    rows, buckets = keyed.select("key", "document"), []
+    for last, directory in _directories(keyed.select("n_bytes", "key"), limit):
+        buckets.append(f"bucket{last}")
+        rows = rows.withColumn("leaf", _prefix("key", F.lit(last))).join(
+            light(directory).withColumnRenamed("bucket", buckets[-1]), "leaf", "left").drop("leaf")
+    at = F.coalesce(*buckets)
+    name = F.when(at["bits"] == 0, F.lit("root")).otherwise(F.substring(F.lpad(F.bin(at["bucket"]), 64, "0"), F.lit(65) - at["bits"], at["bits"]))
+    columns = [F.col("document")[c].alias(c) for c in documents.columns if c != "shard"]
+    rows.select(*columns, name.alias("shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, documents: DataFrame) -> DataFrame:
+    """The rows that ``write_shards`` wrote for ``documents``, with ``shard``."""
+    return spark.read.schema(documents.drop("shard").withColumn("shard", F.lit("")).schema).parquet(path)
+
+
+def assign_shards(documents: DataFrame, limit: int = LIMIT) -> DataFrame:
+    """Writes the shards and tells what they hold: ``doc_id``, ``n_bytes``, ``shard``, ``shard_bits``, ``shard_bytes``.
+
+    Null and empty texts have 0 bytes; an empty table has no shards.
+    """
+    path = scratch_path(documents.sparkSession, "shards")
+    write_shards(documents, path, limit)
+    held = read_shards(documents.sparkSession, path, documents).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+    sizes = held.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    bits = F.when(F.col("shard") == "root", 0).otherwise(F.length("shard"))
+    return held.join(sizes, "shard").select("doc_id", "n_bytes", "shard", bits.alias("shard_bits"), "shard_bytes")
