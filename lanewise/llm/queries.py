@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import decontaminate, jaccard, language_id, language_model, packing, phrases, quality, sharding, token_codes, toxicity
+from lanewise.llm import (centroids, decontaminate, jaccard, language_id, language_model, main_text, packing, phrases, quality,
+                          sharding, token_codes, toxicity)
 from lanewise.llm.compression import fold
 from lanewise.session import scratch_path
 
@@ -78,3 +79,13 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     spaces = f"[{quality.SPACES}]+"
     line = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(quality.SPACES)), spaces, " ")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(line, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.main_text(_table(spark, data_dir, "pages"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding."""
+    return centroids.cluster(_table(spark, data_dir, "embeddings"))
