@@ -21,7 +21,8 @@ from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
 from lanewise.session import scratch_path
 from lanewise.sources.tables import read_table, table_path
-from lanewise.streaming import landing, metrics, recorder
+from lanewise.streaming import landing, live, metrics, recorder
+from lanewise.streaming.source import bus_stream
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -288,24 +289,18 @@ def fleet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming (replayed to the end)
-def _landed(spark: SparkSession, data_dir: str) -> str:
-    """Land the capture of ``data_dir`` in a fresh folder under the checkpoint folder."""
-    base = scratch_path(spark, "landed")
-    landing.land(spark, table_path(data_dir, "bus_messages"), base, os.path.join(base, "_checkpoint"), once=True)
-    return base
+def _stream_metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Replay the capture of ``data_dir`` through landing and one metric."""
+    base = scratch_path(spark, "replay")
+    landing.land(bus_stream(spark, table_path(data_dir, "bus_messages")), base)
+    return metrics.run_metric(spark, name, base, os.path.join(base, "metrics"))
 
 
-def _stream_metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Replay the capture through landing and one metric query, then flush the final
-    watermark (end-of-replay marker + restart from the checkpoint) and read the sink."""
-    landed = _landed(spark, data_dir)
-    out = os.path.join(landed, "metrics")
-    if name in ("near_collisions", "stale_commands"):
-        landing.add_closing_tick(spark, landed)  # these report every tick, not closed windows only
-    metrics.run_metric(name, spark, landed, out, once=True)
-    landing.mark_end_of_replay(spark, landed)
-    _, sink, schema = metrics.run_metric(name, spark, landed, out, once=True)
-    return metrics.read_sink(spark, sink, schema)
+def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the capture through all live metrics at once and list what each wrote."""
+    base = scratch_path(spark, "live")
+    live.run_live(bus_stream(spark, table_path(data_dir, "bus_messages")), base, once=True)
+    return live.written(spark, base)
 
 
 def stream_congestion(spark: SparkSession, data_dir: str) -> DataFrame:

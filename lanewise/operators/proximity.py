@@ -34,18 +34,21 @@ def with_cell(df: DataFrame, size: float | Column) -> DataFrame:
     return df.withColumn("cx", cell_key(F.col("x"), size)).withColumn("cy", cell_key(F.col("y"), size))
 
 
-def near_pairs(points: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+def near_pairs(points: DataFrame, keys: list[str], threshold: float, fresh: str | None = None) -> DataFrame:
     """Unordered pairs (vehicle_a < vehicle_b) with equal ``keys`` and distance < threshold.
 
-    ``points`` has ``keys``, vehicle_id, x, y (one row per vehicle and key).
+    ``points`` has ``keys``, vehicle_id, x, y (one row per vehicle and key). With ``fresh``, a boolean
+    column, only pairs in which it holds for one vehicle at least.
     """
-    a = expand_neighbour_cells(points.select(*keys, "vehicle_id", "x", "y"), threshold).select(
-        *keys, "cx", "cy", F.col("vehicle_id").alias("vehicle_a"), F.col("x").alias("ax"), F.col("y").alias("ay")
+    new = F.lit(True) if fresh is None else F.col(fresh)
+    points = points.select(*keys, "vehicle_id", "x", "y", new.alias("new"))
+    a = expand_neighbour_cells(points, threshold).select(
+        *keys, "cx", "cy", F.col("vehicle_id").alias("vehicle_a"), F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("new").alias("a_new")
     )
-    b = with_cell(points.select(*keys, "vehicle_id", "x", "y"), threshold).select(
-        *keys, "cx", "cy", F.col("vehicle_id").alias("vehicle_b"), F.col("x").alias("bx"), F.col("y").alias("by")
+    b = with_cell(points, threshold).select(
+        *keys, "cx", "cy", F.col("vehicle_id").alias("vehicle_b"), F.col("x").alias("bx"), F.col("y").alias("by"), F.col("new").alias("b_new")
     )
-    j = a.join(b, [*keys, "cx", "cy"]).where(F.col("vehicle_a") < F.col("vehicle_b"))
+    j = a.join(b, [*keys, "cx", "cy"]).where((F.col("vehicle_a") < F.col("vehicle_b")) & (F.col("a_new") | F.col("b_new")))
     j = j.withColumn("distance", distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")))
     return j.where(F.col("distance") < F.lit(threshold)).select(*keys, "vehicle_a", "vehicle_b", "distance")
 

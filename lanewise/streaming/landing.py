@@ -2,11 +2,14 @@
 
 Lateness is judged per message: a message is late when its event time is more than
 the allowed delay behind the greatest event time of earlier-received valid messages
-of its capture.  Within a micro-batch this is a running max over receive order
-(ts, msg_id) partitioned by capture; across batches the per-capture maxima are kept
-in a small state table next to the checkpoint.  Each batch writes its rows into
-``batch_id=<n>`` with dynamic partition overwrite, so a retried batch replaces its
-own output and the landed table is exactly-once.
+of its capture.  Within a micro-batch this is a running maximum over receive order
+(ts, msg_id); across batches the greatest times of each capture are kept in a small
+table beside the landed one.  Captures never influence each other, so a feed that
+carries one capture a minute behind another loses nothing.
+
+Each batch becomes the folder ``batch_id=<n>``, published by one rename.  A retried
+batch keeps a folder that is already there, so queries that have read it see the
+same files as later readers.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
+from lanewise.schemas import BUS_MESSAGE
 from lanewise.sources import bus as busdec
-from lanewise.streaming.source import bus_stream, run_to_end, trigger_kwargs
+from lanewise.streaming.source import exists, make_folder, run_to_end, trigger_kwargs
 
 LATE_AFTER_MS = 10_000
+#: Seconds of receive time that are sorted together.
+BUCKET = 60
 
 #: Validity classes of the landed rows; each has its own running maximum.
 CLASSES = {
@@ -70,120 +76,61 @@ def decoded(bus: DataFrame) -> DataFrame:
 
 
 def _flag_batch(batch: DataFrame, prior: DataFrame | None, delay_ms: int) -> DataFrame:
-    order = Window.partitionBy("capture_id").orderBy("ts", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
-    out = batch
+    """Add valid_*, late_* and seen_* (greatest valid event time of the capture up to this batch) for each class.
+
+    The running maximum is taken inside minutes of receive time, and the maxima of the minutes before are added
+    from a table with one row a minute, so a busy capture isn't sorted by one task.
+    """
+    rows = batch.withColumn("_minute", F.floor(F.col("ts") / BUCKET))
     for name, cond in CLASSES.items():
-        out = out.withColumn(f"valid_{name}", F.coalesce(F.expr(cond), F.lit(False)))
-        out = out.withColumn(f"_m_{name}", F.max(F.when(F.col(f"valid_{name}"), F.col("t"))).over(order))
-    if prior is not None:
-        out = out.join(prior, "capture_id", "left")
-    else:
-        for name in CLASSES:
-            out = out.withColumn(f"prior_{name}", F.lit(None).cast("bigint"))
-    for name in CLASSES:
-        best = F.greatest(F.col(f"_m_{name}"), F.col(f"prior_{name}"))
-        out = out.withColumn(
-            f"late_{name}", F.coalesce(F.col(f"valid_{name}") & (F.col("t") < best - F.lit(delay_ms)), F.lit(False))
-        )
-    # earliest received copy of a (capture, t, id) observation within the batch
-    first = Window.partitionBy("capture_id", "t", "id").orderBy("ts", "msg_id")
-    out = out.withColumn("first_copy", F.row_number().over(first) == 1)
-    return out.drop(*[f"_m_{n}" for n in CLASSES], *[f"prior_{n}" for n in CLASSES])
-
-
-def _read_prior(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        st = spark.read.parquet(state_dir)
-    except AnalysisException:
-        return None
-    st = st.where(F.col("batch_id") < batch_id)
-    return st.groupBy("capture_id").agg(*[F.max(f"max_{n}").alias(f"prior_{n}") for n in CLASSES])
-
-
-def land(
-    spark: SparkSession,
-    bus_path: str,
-    out_dir: str,
-    checkpoint: str,
-    once: bool = True,
-    delay_ms: int = LATE_AFTER_MS,
-    max_files: int | None = None,
-):
-    """Start the landing query: ``out_dir/messages`` (partitioned by batch_id) and its state.
-
-    Returns the StreamingQuery (already finished when ``once``).
+        rows = rows.withColumn(f"valid_{name}", F.coalesce(F.expr(cond), F.lit(False)))
+    valid_t = lambda name: F.when(F.col(f"valid_{name}"), F.col("t"))
+    inside = Window.partitionBy("capture_id", "_minute").orderBy("ts", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("capture_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = rows.groupBy("capture_id", "_minute").agg(*[F.max(valid_t(n)).alias(f"_{n}") for n in CLASSES])
+    if prior is None:
+        prior = batch.select("capture_id").limit(0).select("capture_id", *[F.lit(None).cast("long").alias(f"prior_{n}") for n in CLASSES])
+    minutes = minutes.join(prior, "capture_id", "left").select(
+        F.col("capture_id").alias("_capture"), F.col("_minute").alias("_at"),
+        *[F.greatest(F.max(f"_{n}").over(earlier), f"prior_{n}").alias(f"_before_{n}") for n in CLASSES],
+        *[F.greatest(F.max(f"_{n}").over(Window.partitionBy("capture_id")), f"prior_{n}").alias(f"seen_{n}") for n in CLASSES])
+    rows = rows.select("*", *[F.max(valid_t(n)).over(inside).alias(f"_inside_{n}") for n in CLASSES])
+    rows = rows.join(minutes, F.col("capture_id").eqNullSafe(F.col("_capture")) & F.col("_minute").eqNullSafe(F.col("_at")))
+    late = [F.coalesce(F.col(f"valid_{n}") & (F.col("t") < F.greatest(f"_inside_{n}", f"_before_{n}") - delay_ms), F.lit(False)).alias(f"late_{n}")
+            for n in CLASSES]
+    return rows.select(*batch.columns, *[f"valid_{n}" for n in CLASSES], *late, *[f"seen_{n}" for n in CLASSES])
+
+
+def land(feed: DataFrame, out_dir: str, once: bool = True, delay_ms: int = LATE_AFTER_MS):
+    """Start landing ``feed``, any stream with the columns msg_id, capture_id, ts, subject and data.
+
+    Writes ``out_dir/messages``. Returns the streaming query, already finished when ``once``.
     """
-    messages = os.path.join(out_dir, "messages")
-    state_dir = os.path.join(out_dir, "_lateness_state")
+    spark = feed.sparkSession
+    messages, seen = os.path.join(out_dir, "messages"), os.path.join(out_dir, "_seen")
+    make_folder(spark, messages)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = _read_prior(batch.sparkSession, state_dir, batch_id)
-        flagged = _flag_batch(batch, prior, delay_ms).withColumn("batch_id", F.lit(batch_id))
-        flagged = flagged.persist()
-        (flagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(messages))
-        maxima = flagged.groupBy("capture_id").agg(
-            *[F.max(F.when(F.col(f"valid_{n}"), F.col("t"))).alias(f"max_{n}") for n in CLASSES]
-        ).withColumn("batch_id", F.lit(batch_id))
-        (maxima.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(state_dir))
-        flagged.unpersist()
-
-    stream = decoded(bus_stream(spark, bus_path, max_files))
-    q = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"landing_{abs(hash(out_dir)) % 10**8}")
-        .trigger(**trigger_kwargs(once))
-        .start()
-    )
+        session = batch.sparkSession
+        # the two tables take turns, so a retried batch finds what the one before it left
+        before, after = (f"{seen}/{(batch_id + k) % 2}" for k in (1, 0))
+        prior = session.read.parquet(before) if batch_id else None
+        if not exists(session, f"{messages}/batch_id={batch_id}"):
+            (_flag_batch(batch, prior, delay_ms).withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(messages))
+        landed = session.read.schema(landed_schema(session)).parquet(messages).where(F.col("batch_id") == batch_id)
+        now = landed.select("capture_id", *[F.col(f"seen_{n}").alias(f"prior_{n}") for n in CLASSES])
+        (now if prior is None else now.unionByName(prior)).groupBy("capture_id").agg(
+            *[F.max(f"prior_{n}").alias(f"prior_{n}") for n in CLASSES]).write.mode("overwrite").parquet(after)
+
+    query = (decoded(feed).writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+             .trigger(**trigger_kwargs(once)).start())
     if once:
-        run_to_end(q)
-    return q
+        run_to_end(query)
+    return query
 
 
-def landed_schema(spark: SparkSession):
+def landed_schema(spark: SparkSession) -> StructType:
     """Schema of the landed message table (for starting readers before any data)."""
-    from lanewise.schemas import BUS_MESSAGE
-
     empty = spark.createDataFrame([], BUS_MESSAGE)
     return _flag_batch(decoded(empty), None, LATE_AFTER_MS).withColumn("batch_id", F.lit(0)).schema
-
-
-#: Partition of the empty file that marks the end of a replayed capture.
-END_OF_REPLAY_BATCH = 2_147_483_647
-
-
-def add_closing_tick(spark: SparkSession, out_dir: str, beyond_ms: int = 2 * LATE_AFTER_MS) -> None:
-    """Append one observation of a capture of its own, later than all others.
-
-    It moves the watermark past the last real tick of a replayed capture. It is alone in its capture
-    and ahead of the watermark itself, so pairs and command ages never include it.
-    """
-    messages = os.path.join(out_dir, "messages")
-    schema = landed_schema(spark)
-    landed = spark.read.schema(schema).parquet(messages)
-    last = landed.where("valid_tid or valid_cmd").agg((F.max("t") + beyond_ms).alias("t"))
-    given = {
-        "capture_id": F.lit("end of replay"), "id": F.lit(""), "t": F.col("t"), "event_time": F.timestamp_millis(F.col("t")),
-        **{f"valid_{n}": F.lit(n in ("pose", "tid")) for n in CLASSES}, **{f"late_{n}": F.lit(False) for n in CLASSES},
-        "first_copy": F.lit(True),
-    }
-    row = last.where("t is not null").select(
-        *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "batch_id"))
-    row.coalesce(1).write.mode("overwrite").parquet(os.path.join(messages, f"batch_id={END_OF_REPLAY_BATCH - 1}"))
-
-
-def mark_end_of_replay(spark: SparkSession, out_dir: str) -> None:
-    """Append one empty file to the landed table.
-
-    Restarted from their checkpoints, metric queries then run one more micro-batch
-    (without rows) under the final watermark, which emits every window and timer it
-    has closed.  Used when a bounded capture is replayed to its end.
-    """
-    schema = landed_schema(spark)
-    fields = [f for f in schema.fields if f.name != "batch_id"]
-    from pyspark.sql.types import StructType
-
-    empty = spark.createDataFrame([], StructType(fields)).coalesce(1)
-    empty.write.mode("overwrite").parquet(os.path.join(out_dir, "messages", f"batch_id={END_OF_REPLAY_BATCH}"))

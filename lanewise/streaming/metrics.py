@@ -1,282 +1,258 @@
 """Streaming metrics over the landed bus feed.
 
-Each metric is a streaming query with an event-time watermark of 10 s: windows are
-appended once, when the watermark passes their end.  Every query has its own
-checkpoint folder and sink, so they can be started, stopped and restarted alone.
+Each metric is a streaming query of its own, with its own checkpoint and sink, so it can be stopped and restarted
+alone. Spark keeps one watermark for a whole query, which would drop the rows of a capture that runs behind another.
+Here each capture closes its windows by its own event time instead: what is still open (partial sums, recent
+positions, ticks and their commands) is a small table that every micro-batch reads, adds to and writes anew.
+
+A micro-batch writes its results to ``batch_id=<n>`` and what is open to one of two folders in turn. A batch that is
+retried, even after its first write, finds what the batch before it left and replaces its own results.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.geometry import grid_cell
+from lanewise.functions.sequence import carry_last_known
 from lanewise.functions.stats import safe_ratio
-from lanewise.operators.windows import GRID_COLS, GRID_ROWS, SLIDE, WINDOW, WINDOW_SECONDS, WORLD_HEIGHT, WORLD_WIDTH
-from lanewise.streaming.landing import landed_schema
-from lanewise.streaming.source import file_stream, run_to_end, trigger_kwargs
+from lanewise.operators.proximity import NEAR_COLLISION_M, near_pairs
+from lanewise.operators.windows import (GRID_COLS, GRID_ROWS, SLIDE, WINDOW, WINDOW_SECONDS, WORLD_HEIGHT, WORLD_WIDTH,
+                                        event_time, with_grid_cell)
+from lanewise.streaming.landing import LATE_AFTER_MS, landed_schema
+from lanewise.streaming.source import file_stream, make_folder, run_to_end, trigger_kwargs
 
-WATERMARK = "10 seconds"
 STALE_AFTER_MS = 250
+#: Event time for which a tick can still be answered; a reply that comes later only counts for later ticks.
+REPLIES_MS = 60_000
+#: A capture that has sent nothing for so long, while others have, counts as over.
+SILENT_S = 60
+#: Batch id of the ticks that still wait when a feed has ended.
+WAITING = 2_147_483_647
 
 
-def landed_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return file_stream(spark, os.path.join(landed_dir, "messages"), landed_schema(spark))
+class Metric(NamedTuple):
+    #: What a batch of landed messages adds to the open rows.
+    new: Callable[[DataFrame], DataFrame]
+    #: Results of the merged rows.
+    results: Callable[[DataFrame], DataFrame]
+    #: Open and new rows as one, with ``open``: whether later batches need the row.
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn("open", F.lit(False))
+    #: The table that all batches together make.
+    read: Callable[[DataFrame], DataFrame] = lambda sink: sink.drop("batch_id")
+    #: Results that a feed leaves when it ends.
+    waiting: Callable[[DataFrame], DataFrame] | None = None
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, once: bool, mode: str = "append"):
-    q = (
-        df.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_kwargs(once))
-        .start()
-    )
-    if once:
-        run_to_end(q)
-    return q
-
-
-def congestion_stream(landed: DataFrame) -> DataFrame:
-    obs = landed.where(F.col("valid_speed") & ~F.col("late_speed")).withWatermark("event_time", WATERMARK)
-    first = F.get(F.col("corridor"), 0)
-    obs = obs.select(
-        "capture_id", "event_time", "speed",
-        first["lane_id"].alias("lane_id"), first["speed_limit"].alias("speed_limit"),
-    ).where(F.col("lane_id").isNotNull() & (F.col("speed_limit") > 0))
-    agg = obs.groupBy("capture_id", F.window("event_time", WINDOW, SLIDE).alias("w"), "lane_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("speed").alias("avg_speed"), F.avg("speed_limit").alias("avg_limit")
-    )
-    return agg.select(
-        "capture_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lane_id",
-        "n", "avg_speed", "avg_limit",
-        (F.lit(1.0) - safe_ratio(F.col("avg_speed"), F.col("avg_limit"))).alias("congestion_score"),
-    )
+def _progress(rows: DataFrame) -> DataFrame:
+    """Greatest event time of each capture."""
+    return rows.groupBy(F.col("capture_id").alias("_capture")).agg(F.max("seen").alias("_latest"))
 
 
-def junction_throughput_stream(landed: DataFrame) -> DataFrame:
-    """Distinct vehicles per junction approach lane and window.  The per-window set of
-    vehicle ids is small (vehicles passing one lane in 10 s), so the count is exact."""
-    obs = landed.where(F.col("valid_speed") & ~F.col("late_speed")).withWatermark("event_time", WATERMARK)
-    obs = obs.where(F.col("has_junction") & F.col("junction_at_edge").isNotNull() & (F.col("junction_at_edge") != ""))
-    agg = obs.groupBy(
-        "capture_id", F.window("event_time", WINDOW, SLIDE).alias("w"), F.col("junction_at_edge").alias("junction_edge")
-    ).agg(F.size(F.collect_set("id")).cast("long").alias("vehicles"))
-    return agg.select(
-        "capture_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "junction_edge",
-        "vehicles", (F.col("vehicles") * F.lit(60.0) / F.lit(float(WINDOW_SECONDS))).alias("vehicles_per_min"),
-    )
+def _with_progress(rows: DataFrame, source: DataFrame) -> DataFrame:
+    return (rows.join(_progress(source), F.col("capture_id") == F.col("_capture"))
+            .withColumn("seen", F.col("_latest")).drop("_capture", "_latest"))
 
 
-def density_stream(landed: DataFrame) -> DataFrame:
-    snaps = landed.where(F.col("valid_snap") & ~F.col("late_snap")).withWatermark("event_time", WATERMARK)
-    v = snaps.select(
-        "capture_id", "event_time",
-        F.explode(F.arrays_zip(F.col("vehicles").alias("veh"), F.col("vehicle_xy_ok").alias("ok"))).alias("z"),
-    ).where(F.col("z.ok"))
-    v = v.select("capture_id", "event_time", F.col("z.veh.x").alias("x"), F.col("z.veh.y").alias("y"))
-    v = v.withColumn("col", grid_cell(F.col("x"), WORLD_WIDTH, GRID_COLS)).withColumn(
-        "row", grid_cell(F.col("y"), WORLD_HEIGHT, GRID_ROWS)
-    ).where(F.col("col").between(0, GRID_COLS - 1) & F.col("row").between(0, GRID_ROWS - 1))
-    agg = v.groupBy("capture_id", F.window("event_time", WINDOW, SLIDE).alias("w"), "col", "row").agg(
-        F.count(F.lit(1)).alias("samples")
-    )
-    return agg.select(
-        "capture_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "col", "row", "samples"
-    )
+# ---------------------------------------------------------------- windows
+def _window_sums(rows: DataFrame, landed: DataFrame, seen: str, keys: list[str], **sums: Column) -> DataFrame:
+    """Partial windows of ``rows``, and for each capture a row without a window: how far it has come."""
+    parts = rows.groupBy("capture_id", F.window(event_time(F.col("t")), WINDOW, SLIDE).alias("w"), *keys).agg(
+        *[c.alias(name) for name, c in sums.items()])
+    heard = landed.groupBy("capture_id").agg(F.max(seen).alias("seen"), F.max("ts").alias("heard")).withColumn("done", F.lit(None).cast("long"))
+    return parts.unionByName(heard, allowMissingColumns=True)
 
 
-def near_collision_stream(landed: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Pairs on one lane in one tick closer than ``threshold``.
+def _merge_windows(keys: list[str], sums: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Add up partial windows; one is closed when its capture has come 10 s beyond its end.
 
-    Positions of one (capture, tick, lane) are gathered in state until the watermark
-    passes the tick; pairs are then found in that small list, sorted along x so each
-    vehicle is only compared with the ones within ``threshold`` in x after it.
+    A capture that is over closes its last windows by the event time of the others. Should it go on after all,
+    rows for those windows come too late.
     """
-    obs = landed.where(F.col("valid_pose") & ~F.col("late_pose") & F.col("first_copy")).withWatermark(
-        "event_time", WATERMARK
-    )
-    obs = obs.dropDuplicatesWithinWatermark(["capture_id", "t", "id"])
-    obs = obs.select(
-        "capture_id", "event_time", "t", "id", "x", "y", F.get(F.col("corridor"), 0)["lane_id"].alias("lane_id")
-    ).where(F.col("lane_id").isNotNull())
-    g = obs.groupBy("capture_id", "event_time", "t", "lane_id").agg(
-        F.array_sort(F.collect_list(F.struct("x", "y", "id"))).alias("p")
-    )
-    th = F.lit(float(threshold))
-
-    def pairs_of(a, i):
-        later = F.slice(F.col("p"), i + 2, F.size(F.col("p")))
-        near_x = F.filter(later, lambda b: b["x"] - a["x"] < th)
-        return F.transform(
-            near_x,
-            lambda b: F.struct(
-                F.least(a["id"], b["id"]).alias("vehicle_a"),
-                F.greatest(a["id"], b["id"]).alias("vehicle_b"),
-                F.sqrt((a["x"] - b["x"]) * (a["x"] - b["x"]) + (a["y"] - b["y"]) * (a["y"] - b["y"])).alias("distance"),
-            ),
-        )
-
-    pairs = g.select("capture_id", "t", "lane_id", F.explode(F.flatten(F.transform(F.col("p"), pairs_of))).alias("q"))
-    return pairs.where((F.col("q.distance") < th) & (F.col("q.vehicle_a") != F.col("q.vehicle_b"))).select(
-        "capture_id", "t", "lane_id", F.col("q.vehicle_a").alias("vehicle_a"),
-        F.col("q.vehicle_b").alias("vehicle_b"), F.col("q.distance").alias("distance"),
-    )
 
+    def merge(rows: DataFrame) -> DataFrame:
+        captures = rows.where("w is null").groupBy("capture_id").agg(*[F.max(c).alias(c) for c in ("seen", "heard", "done")])
+        all_ = captures.agg(F.max("seen").alias("seen"), F.max("heard").alias("heard"))
+        over = F.col("heard") < all_.select("heard").scalar() - SILENT_S
+        captures = captures.select(F.col("capture_id").alias("_capture"), "heard", "done",
+                                   F.when(over, all_.select("seen").scalar()).otherwise(F.col("seen")).alias("seen"))
+        whole = rows.where("w is not null").groupBy("capture_id", "w", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+        end = F.unix_millis("w.end") + LATE_AFTER_MS
+        whole = (whole.join(captures, F.col("capture_id") == F.col("_capture")).drop("_capture")
+                 .where(F.col("done").isNull() | (end > F.col("done"))).withColumn("open", F.coalesce(end > F.col("seen"), F.lit(True))))
+        reached = captures.select(F.col("_capture").alias("capture_id"), "seen", "heard", F.col("seen").alias("done"), F.lit(True).alias("open"))
+        return whole.unionByName(reached, allowMissingColumns=True)
+
+    return merge
 
-def latest_state_stream(landed: DataFrame) -> DataFrame:
-    """Latest pose per (capture, vehicle): greatest t, ties greatest msg_id (update mode)."""
-    obs = landed.where(F.col("valid_full"))
-    return obs.groupBy("capture_id", F.col("id").alias("vehicle_id")).agg(
-        F.max_by(F.struct("t", "x", "y", "heading", "speed"), F.struct("t", "msg_id")).alias("s")
-    ).select("capture_id", "vehicle_id", "s.t", "s.x", "s.y", "s.heading", "s.speed")
-
-
-STALE_OUT = StructType(
-    [
-        StructField("capture_id", StringType()),
-        StructField("vehicle_id", StringType()),
-        StructField("t", LongType()),
-        StructField("command_age_ms", LongType()),
-        StructField("stale", BooleanType()),
-        StructField("applied_accel", DoubleType()),
-        StructField("applied_steer", DoubleType()),
-    ]
-)
-STALE_STATE = StructType(
-    [
-        StructField("cmd_t", LongType()),
-        StructField("cmd_msg", LongType()),
-        StructField("cmd_accel", DoubleType()),
-        StructField("cmd_steer", DoubleType()),
-        StructField("pending_json", StringType()),
-    ]
-)
-
-
-def _stale_step(key, batches, state: GroupState):
-    """Per (capture, vehicle): keep the command history needed for pending ticks and
-    emit each observation tick once the watermark has passed it (no earlier command
-    can still arrive in time)."""
-    import json
-
-    capture_id, vehicle_id = key
-    if state.exists:
-        cmd_t, cmd_msg, cmd_a, cmd_s, pending_json = state.get
-        pending = json.loads(pending_json)
-    else:
-        cmd_t = cmd_msg = None
-        cmd_a = cmd_s = None
-        pending = {"obs": [], "cmd": []}
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            if r.kind == "cmd":
-                pending["cmd"].append([int(r.t), int(r.msg_id), float(r.desired_accel), float(r.desired_steer)])
-            else:
-                pending["obs"].append(int(r.t))
-    wm = state.getCurrentWatermarkMs()
-    cmds = sorted(pending["cmd"])
-    if cmd_t is not None:
-        cmds = [[cmd_t, cmd_msg, cmd_a, cmd_s]] + cmds
-    ready = sorted({t for t in pending["obs"] if t <= wm})
-    rows = []
-    for t in ready:
-        best = None
-        for c in cmds:
-            if c[0] < t and (best is None or (c[0], c[1]) > (best[0], best[1])):
-                best = c
-        if best is None:
-            rows.append((capture_id, vehicle_id, t, None, True, -2.0, 0.0))
-        else:
-            age = t - best[0]
-            stale = age > STALE_AFTER_MS
-            rows.append((capture_id, vehicle_id, t, age, stale, -2.0 if stale else best[2], 0.0 if stale else best[3]))
-    left_obs = sorted({t for t in pending["obs"] if t > wm})
-    # commands at or before the watermark collapse to the latest one
-    old = [c for c in cmds if c[0] <= wm]
-    keep = [c for c in cmds if c[0] > wm]
-    last = max(old, key=lambda c: (c[0], c[1])) if old else None
-    if left_obs or keep or last is not None:
-        state.update(
-            (
-                last[0] if last else None,
-                last[1] if last else None,
-                last[2] if last else None,
-                last[3] if last else None,
-                json.dumps({"obs": left_obs, "cmd": keep}),
-            )
-        )
-        if left_obs:
-            state.setTimeoutTimestamp(max(min(left_obs), wm + 1))
-    else:
-        state.remove()
-    yield pd.DataFrame(rows, columns=[f.name for f in STALE_OUT.fields])
-
-
-def stale_command_stream(landed: DataFrame) -> DataFrame:
-    obs = landed.where(F.col("valid_tid") & ~F.col("late_tid")).select(
-        "capture_id", F.col("id").alias("vehicle_id"), "t", "msg_id", "event_time", F.lit("obs").alias("kind"),
-        F.lit(None).cast("double").alias("desired_accel"), F.lit(None).cast("double").alias("desired_steer"),
-    )
-    cmd = landed.where(F.col("valid_cmd")).select(
-        "capture_id", F.col("id").alias("vehicle_id"), "t", "msg_id", "event_time", F.lit("cmd").alias("kind"),
-        "desired_accel", "desired_steer",
-    )
-    both = obs.unionByName(cmd).withWatermark("event_time", WATERMARK)
-    out = both.groupBy("capture_id", "vehicle_id").applyInPandasWithState(
-        _stale_step, STALE_OUT, STALE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out
 
+def _closed(merged: DataFrame, *columns: str | Column) -> DataFrame:
+    return merged.where("not open").select(
+        "capture_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *columns)
 
-def write_latest_state(df: DataFrame, table_dir: str, checkpoint: str, once: bool):
-    """Keep the latest-state table current: every micro-batch replaces it with the full state."""
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+def _speeds(landed: DataFrame) -> DataFrame:
+    first = F.get("corridor", 0)
+    rows = landed.where("valid_speed and not late_speed").select(
+        "capture_id", "t", "speed", first["lane_id"].alias("lane_id"), first["speed_limit"].alias("speed_limit"))
+    return _window_sums(rows.where("lane_id is not null and speed_limit > 0"), landed, "seen_speed", ["lane_id"],
+                        n=F.count(F.lit(1)), speed=F.sum("speed"), speed_limit=F.sum("speed_limit"))
 
-    q = (
-        df.writeStream.outputMode("complete").foreachBatch(replace)
-        .option("checkpointLocation", checkpoint).trigger(**trigger_kwargs(once)).start()
-    )
-    if once:
-        run_to_end(q)
-    return q
-
-
-BUILDERS = {
-    "congestion": congestion_stream,
-    "junction_throughput": junction_throughput_stream,
-    "density": density_stream,
-    "near_collisions": near_collision_stream,
-    "stale_commands": stale_command_stream,
-    "latest_state": latest_state_stream,
+
+def _congestion(merged: DataFrame) -> DataFrame:
+    speed, limit = F.col("speed") / F.col("n"), F.col("speed_limit") / F.col("n")
+    return _closed(merged, "lane_id", "n", speed.alias("avg_speed"), limit.alias("avg_limit"),
+                   (1.0 - safe_ratio(speed, limit)).alias("congestion_score"))
+
+
+def _approaches(landed: DataFrame) -> DataFrame:
+    rows = landed.where("valid_speed and not late_speed and has_junction and junction_at_edge <> ''").select(
+        "capture_id", "t", F.col("junction_at_edge").alias("junction_edge"), "id")
+    return _window_sums(rows, landed, "seen_speed", ["junction_edge", "id"], n=F.count(F.lit(1)))
+
+
+def _throughput(merged: DataFrame) -> DataFrame:
+    vehicles = merged.groupBy("capture_id", "w", "junction_edge", "open").agg(F.count("id").alias("vehicles"))
+    return _closed(vehicles, "junction_edge", "vehicles", (F.col("vehicles") * 60.0 / WINDOW_SECONDS).alias("vehicles_per_min"))
+
+
+def _samples(landed: DataFrame) -> DataFrame:
+    vehicles = landed.where("valid_snap and not late_snap").select(
+        "capture_id", "t", F.explode(F.arrays_zip(F.col("vehicles").alias("vehicle"), F.col("vehicle_xy_ok").alias("ok"))).alias("v"))
+    rows = with_grid_cell(vehicles.where("v.ok").select("capture_id", "t", "v.vehicle.x", "v.vehicle.y"),
+                          WORLD_WIDTH, WORLD_HEIGHT, GRID_COLS, GRID_ROWS)
+    return _window_sums(rows, landed, "seen_snap", ["col", "row"], samples=F.count(F.lit(1)))
+
+
+# ---------------------------------------------------------------- pairs
+def _positions(landed: DataFrame) -> DataFrame:
+    rows = landed.where("valid_pose and not late_pose")
+    return rows.select("capture_id", "t", F.col("id").alias("vehicle_id"), "x", "y", F.get("corridor", 0)["lane_id"].alias("lane_id"),
+                       "ts", "msg_id", F.col("seen_pose").alias("seen"), F.lit(True).alias("fresh")).where("lane_id is not null")
+
+
+def _merge_positions(rows: DataFrame) -> DataFrame:
+    """The earliest received copy of each position; positions stay while others of their tick can still come."""
+    first = F.min(F.struct("ts", "msg_id", "x", "y", "lane_id", "fresh")).alias("first")
+    once = rows.groupBy("capture_id", "t", "vehicle_id").agg(first).select("capture_id", "t", "vehicle_id", "first.*")
+    return _with_progress(once, rows).withColumn("open", F.col("t") >= F.col("seen") - LATE_AFTER_MS)
+
+
+def _near_collisions(merged: DataFrame) -> DataFrame:
+    """Pairs with at least one new position, so that each pair is reported once and at once."""
+    return near_pairs(merged, ["capture_id", "t", "lane_id"], NEAR_COLLISION_M, fresh="fresh").select(
+        "capture_id", "t", "lane_id", "vehicle_a", "vehicle_b", "distance")
+
+
+# ---------------------------------------------------------------- latest state
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("capture_id", "vehicle_id").agg(
+        F.max(F.struct("t", "msg_id", "x", "y", "heading", "speed")).alias("last")).select("capture_id", "vehicle_id", "last.*")
+
+
+# ---------------------------------------------------------------- stale commands
+def _ticks_and_commands(landed: DataFrame) -> DataFrame:
+    """Ticks at even and commands at odd places, so that a command comes after the tick of its own time."""
+    none = lambda kind: F.lit(None).cast(kind)
+    both = landed.where("valid_tid and not late_tid or valid_cmd")
+    command = F.when(F.col("valid_cmd"), F.struct("t", "msg_id", F.col("desired_accel").alias("accel"), F.col("desired_steer").alias("steer")))
+    return both.select(
+        "capture_id", F.col("id").alias("vehicle_id"), (F.col("t") * 2 + F.col("valid_cmd").cast("long")).alias("place"), "t",
+        command.alias("command"), F.lit(False).alias("told"), none("long").alias("told_msg"),
+        F.greatest("seen_tid", "seen_cmd").alias("seen"))
+
+
+def _merge_commands(rows: DataFrame) -> DataFrame:
+    """The command in force at each tick; a tick is told when its deadline has passed, and again if that command changes."""
+    once = rows.groupBy("capture_id", "vehicle_id", "place", "t").agg(
+        F.max_by("command", "command.msg_id").alias("command"), F.max("told").alias("told"), F.max("told_msg").alias("told_msg"))
+    once = carry_last_known(once, ["capture_id", "vehicle_id"], "place", "command", "last", bucket=120_000)
+    now = _with_progress(once, rows)
+    tick, due = F.col("command").isNull(), F.col("t") <= F.col("seen") - STALE_AFTER_MS
+    now = now.withColumn("news", tick & due & ~(F.col("told") & F.col("last.msg_id").eqNullSafe(F.col("told_msg"))))
+    now = now.withColumn("waits", tick & ~due).withColumn("told", F.col("told") | (tick & due)).withColumn(
+        "told_msg", F.when(F.col("told"), F.col("last.msg_id")))
+    # of the commands that are too old to answer a tick, the last one stays in force
+    old = F.col("t") < F.col("seen") - REPLIES_MS
+    in_force = now.where(~tick & old).groupBy(F.col("capture_id").alias("_c"), F.col("vehicle_id").alias("_v")).agg(F.max("place").alias("_last"))
+    return (now.join(in_force, (F.col("capture_id") == F.col("_c")) & (F.col("vehicle_id") == F.col("_v")), "left")
+            .withColumn("open", ~old | F.coalesce(F.col("place") == F.col("_last"), F.lit(False))).drop("_c", "_v", "_last"))
+
+
+def _applied(ticks: DataFrame) -> DataFrame:
+    age = F.col("t") - F.col("last.t")
+    stale = F.coalesce(age > STALE_AFTER_MS, F.lit(True))
+    return ticks.select("capture_id", "vehicle_id", "t", age.alias("command_age_ms"), stale.alias("stale"),
+                        F.when(stale, -2.0).otherwise(F.col("last.accel")).alias("applied_accel"),
+                        F.when(stale, 0.0).otherwise(F.col("last.steer")).alias("applied_steer"))
+
+
+def _last_told(sink: DataFrame) -> DataFrame:
+    told = F.max_by(F.struct("command_age_ms", "stale", "applied_accel", "applied_steer"), "batch_id").alias("told")
+    return sink.groupBy("capture_id", "vehicle_id", "t").agg(told).select("capture_id", "vehicle_id", "t", "told.*")
+
+
+METRICS = {
+    "congestion": Metric(_speeds, _congestion, _merge_windows(["lane_id"], ["n", "speed", "speed_limit"])),
+    "junction_throughput": Metric(_approaches, _throughput, _merge_windows(["junction_edge", "id"], ["n"])),
+    "density": Metric(_samples, lambda merged: _closed(merged, "col", "row", "samples"), _merge_windows(["col", "row"], ["samples"])),
+    "near_collisions": Metric(_positions, _near_collisions, _merge_positions),
+    "latest_state": Metric(
+        lambda landed: _latest(landed.where("valid_full").withColumn("vehicle_id", F.col("id"))),
+        lambda merged: merged.drop("open"), read=lambda sink: _latest(sink).drop("msg_id")),
+    "stale_commands": Metric(_ticks_and_commands, lambda merged: _applied(merged.where("news")), _merge_commands, _last_told,
+                             lambda merged: _applied(merged.where("waits"))),
 }
 
 
-def run_metric(name: str, spark: SparkSession, landed_dir: str, out_dir: str, once: bool = True):
-    """Start one metric query on the landed feed; sink ``out_dir/<name>``, checkpoint beside it.
+def start_metric(spark: SparkSession, name: str, landed_dir: str, out_dir: str, once: bool = True) -> StreamingQuery:
+    """Start one metric on the landed feed: results in ``out_dir/<name>``, its own checkpoint beside them.
 
-    Returns (query, sink folder, result schema).
+    Reads a table with ``read_metric``. With ``once`` the query ends with the feed but is still running on return.
     """
-    landed = landed_stream(spark, landed_dir)
+    metric, sink = METRICS[name], os.path.join(out_dir, name)
+    still_open = os.path.join(out_dir, "_open", name)
+    make_folder(spark, os.path.join(landed_dir, "messages"))
+    landed = file_stream(spark, os.path.join(landed_dir, "messages"), landed_schema(spark))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before, after = (f"{still_open}/{(batch_id + k) % 2}" for k in (1, 0))
+        rows = metric.new(batch)
+        if batch_id:
+            kept = batch.sparkSession.read.parquet(before).where("open")
+            if "fresh" in kept.columns:
+                kept = kept.withColumn("fresh", F.lit(False))
+            rows = rows.unionByName(kept.select(*rows.columns))
+        metric.merge(rows).write.mode("overwrite").parquet(after)
+        merged = batch.sparkSession.read.parquet(after)
+        metric.results(merged).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if metric.waiting:
+            # a live feed reports these later; a batch that goes on from here replaces them
+            waiting = metric.waiting(merged) if once else metric.waiting(merged).limit(0)
+            waiting.write.mode("overwrite").parquet(f"{sink}/batch_id={WAITING}")
+
+    return (landed.writeStream.foreachBatch(process).queryName(f"{name} {os.urandom(4).hex()}")
+            .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name)).trigger(**trigger_kwargs(once)).start())
+
+
+def run_metric(spark: SparkSession, name: str, landed_dir: str, out_dir: str) -> DataFrame:
+    """Run one metric over everything landed so far and return its table."""
+    run_to_end(start_metric(spark, name, landed_dir, out_dir))
+    return read_metric(spark, name, out_dir)
+
+
+def read_metric(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
+    """A metric's results so far."""
+    metric = METRICS[name]
+    none = metric.results(metric.merge(metric.new(spark.createDataFrame([], landed_schema(spark)))))
     sink = os.path.join(out_dir, name)
-    ckpt = os.path.join(out_dir, "_checkpoints", name)
-    df = BUILDERS[name](landed)
-    if name == "latest_state":
-        return write_latest_state(df, sink, ckpt, once), sink, df.schema
-    return _start(df, sink, ckpt, once), sink, df.schema
-
-
-def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """Committed output of a sink (the file sink's log hides partial batches)."""
-    return spark.read.schema(schema).parquet(sink)
+    make_folder(spark, sink)
+    return metric.read(spark.read.schema(none.withColumn("batch_id", F.lit(0)).schema).parquet(sink))
 
 
 def recent_windows(congestion: DataFrame, k: int = 5) -> DataFrame:
