@@ -2,13 +2,16 @@
 
 Every function takes ``(spark, data_dir)`` where ``data_dir`` holds the recorded
 tables as ``<table>.parquet`` (observations, snapshots, commands, bus_messages,
-road_maps, runs) and returns the query's DataFrame.  The operators themselves take
-DataFrames and can be reused on any source, batch or stream.
+road_maps, runs) and returns the query's DataFrame.  Jobs that keep their result take
+``out_dir`` too: a second run replaces what the same runs, maps or arms wrote there
+before.  Without it they write to a new folder under the checkpoint folder.  The
+operators themselves take DataFrames and can be reused on any source, batch or stream.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from lanewise.sources import bus
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
 from lanewise.session import scratch_path
+from lanewise.sources.outputs import replace_groups
 from lanewise.sources.tables import read_table, table_path
 from lanewise.streaming import landing, live, metrics, recorder
 from lanewise.streaming.source import bus_stream
@@ -29,13 +33,23 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _saved(df: DataFrame, name: str, groups: DataFrame, out_dir: str | None, by: str = "run_id") -> DataFrame:
+    """``df`` written to the table ``out_dir/<name>`` in place of its groups' earlier rows, and read back."""
+    return replace_groups(df, os.path.join(out_dir or scratch_path(df.sparkSession, "tables"), name), [by], groups)
+
+
+def _report(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], out_dir: str | None) -> DataFrame:
+    obs = _t(spark, data_dir, "observations")
+    return _saved(build(obs), build.__name__, obs, out_dir)
+
+
 # ---------------------------------------------------------------- batch reports
-def lateral_deviation_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.lateral_deviation_by_road(_t(spark, data_dir, "observations"))
+def lateral_deviation_by_road(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.lateral_deviation_by_road, out_dir)
 
 
-def lateral_deviation_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.lateral_deviation_by_vehicle(_t(spark, data_dir, "observations"))
+def lateral_deviation_by_vehicle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.lateral_deviation_by_vehicle, out_dir)
 
 
 def deviation_histogram_by_road_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,24 +58,24 @@ def deviation_histogram_by_road_type(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.speed_profile(_t(spark, data_dir, "observations"))
+def speed_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.speed_profile, out_dir)
 
 
-def junction_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.junction_slowdown(_t(spark, data_dir, "observations"))
+def junction_slowdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.junction_slowdown, out_dir)
 
 
-def dead_end_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dead_end_per_vehicle(_t(spark, data_dir, "observations"))
+def dead_end_per_vehicle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.dead_end_per_vehicle, out_dir)
 
 
-def dead_end_per_edge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dead_end_per_edge(_t(spark, data_dir, "observations"))
+def dead_end_per_edge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.dead_end_per_edge, out_dir)
 
 
-def dead_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dead_end_summary(_t(spark, data_dir, "observations"))
+def dead_end_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, reports.dead_end_summary, out_dir)
 
 
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,24 +147,26 @@ def commands_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- machine-learning dataset
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.features(_t(spark, data_dir, "observations"))
+def features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, feat.features, out_dir)
 
 
 def balanced_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.balanced_dataset(_t(spark, data_dir, "observations"))
 
 
-def dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.dataset_split(_t(spark, data_dir, "observations"))
+def dataset_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The split dataset ``out_dir/dataset``, with its quality record beside it."""
+    split = feat.dataset_split(_t(spark, data_dir, "observations"))
+    return feat.write_dataset(split, os.path.join(out_dir or scratch_path(spark, "tables"), "dataset"))
 
 
-def dataset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.dataset_quality(dataset_split(spark, data_dir))
+def dataset_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return feat.dataset_quality(dataset_split(spark, data_dir, out_dir))
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset_split(spark, data_dir).where(F.col("split") == "train")
+    return feat.dataset_split(_t(spark, data_dir, "observations")).where(F.col("split") == "train")
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,12 +192,16 @@ def balanced_by_road_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def command_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.command_quality_model(dataset_split(spark, data_dir))
+    return feat.command_quality_model(feat.dataset_split(_t(spark, data_dir, "observations")))
 
 
 # ---------------------------------------------------------------- maps and lane graph
-def map_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maps_src.map_roads(_t(spark, data_dir, "road_maps"))
+def map_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Roads, and beside them the tables of junctions, vehicles and connections."""
+    maps, out_dir = _t(spark, data_dir, "road_maps"), out_dir or scratch_path(spark, "tables")
+    for build in (maps_src.map_junctions, maps_src.map_vehicles, maps_src.map_connections):
+        _saved(build(maps), build.__name__, maps, out_dir, "map_id")
+    return _saved(maps_src.map_roads(maps), "map_roads", maps, out_dir, "map_id")
 
 
 def map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +236,11 @@ def lane_edge_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanegraph.lane_edge_profile(_t(spark, data_dir, "road_maps"))
 
 
-def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lanegraph.graph_vertices(_t(spark, data_dir, "road_maps"))
+def graph_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vertices, written with the edges as JSON files for each map."""
+    maps, out_dir = _t(spark, data_dir, "road_maps"), out_dir or scratch_path(spark, "tables")
+    replace_groups(lanegraph.lane_links(maps), os.path.join(out_dir, "edges"), ["map_id"], maps, format="json")
+    return replace_groups(lanegraph.graph_vertices(maps), os.path.join(out_dir, "vertices"), ["map_id"], maps, format="json")
 
 
 # ---------------------------------------------------------------- graph analytics
@@ -254,6 +277,13 @@ def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.scenario_summary(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
 
 
+def experiment_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten best arms of each experiment type, from a results table with one row per arm recorded so far."""
+    runs = _t(spark, data_dir, "runs")
+    arms = experiments.arm_results(_t(spark, data_dir, "observations"), runs)
+    return experiments.best_arms(_saved(arms, "experiment_results", arms, out_dir, "scenario_id"))
+
+
 def policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.policy_replay(_t(spark, data_dir, "observations"))
 
@@ -280,8 +310,12 @@ def robustness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- bus capture
-def bus_demux(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bus.bus_demux(_t(spark, data_dir, "bus_messages"))
+def bus_demux(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each message is; its content goes to typed tables and a quarantine under ``out_dir``."""
+    messages, out_dir = _t(spark, data_dir, "bus_messages"), out_dir or scratch_path(spark, "tables")
+    for name, table in bus.typed_tables(messages).items():
+        _saved(table, name, messages, out_dir, "capture_id")
+    return bus.bus_demux(messages)
 
 
 def fleet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,12 +387,14 @@ def route_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- write-side jobs
-def compact_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compacted observations (snapshots are compacted alike by ``compact_snapshots``)."""
-    return bundle.compact_observations(_t(spark, data_dir, "observations"))
+def compact_recordings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compacted observations; snapshots are compacted alike beside them."""
+    out_dir = out_dir or scratch_path(spark, "compacted")
+    bundle.write_compacted(bundle.compact_snapshots(_t(spark, data_dir, "snapshots")), os.path.join(out_dir, "snapshots"))
+    return bundle.write_compacted(bundle.compact_observations(_t(spark, data_dir, "observations")), os.path.join(out_dir, "observations"))
 
 
-def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bundle for the latest run (by start time), with the run started just before it
     as the regression baseline when there is one."""
     cat = catalogue.run_catalogue(_t(spark, data_dir, "runs"), _t(spark, data_dir, "observations"))
@@ -368,8 +404,7 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "report string, status string, rows bigint")
     run_id = top[0]["run_id"]
     baseline = top[1]["run_id"] if len(top) > 1 else None
-    out = scratch_path(spark, "reports")
-    return bundle.report_bundle(spark, _t(spark, data_dir, "observations"), run_id, out, baseline)
+    return bundle.report_bundle(spark, _t(spark, data_dir, "observations"), run_id, out_dir or scratch_path(spark, "reports"), baseline)
 
 
 # ---------------------------------------------------------------- map matching

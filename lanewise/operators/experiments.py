@@ -9,7 +9,7 @@ literal array - no join, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.corridor import nearest_distance, nearest_point, parse_corridor
@@ -17,6 +17,7 @@ from lanewise.functions.geometry import distance, wrap_angle
 from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.percentiles import summarise
 from lanewise.functions.stats import safe_ratio
+from lanewise.operators.catalogue import scenario_type
 from lanewise.sources.recorded import OBS_KEY, dedup_observations
 
 MOVING_SPEED = 0.1
@@ -158,13 +159,25 @@ def scenario_summary(obs: DataFrame, runs: DataFrame) -> DataFrame:
     agg = summarise(d.select("scenario_id", "run_id", "speed", "dev"), ["scenario_id"], figures, "dev",
                     {"dev_p50": 0.5, "dev_p95": 0.95, "dev_p99": 0.99}).select(
         "scenario_id", "runs", "n", "avg_speed", "dev_p50", "dev_p95", "dev_p99", "dev_mean")
-    from pyspark.sql import Window
-
     # one row per arm: the ranking window sees only the (small) per-arm summary
     w = Window.orderBy(F.col("dev_p95").asc_nulls_last(), F.col("scenario_id"))
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def arm_results(obs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per arm its summary, experiment type, and the parameters of its run with the least run_id."""
+    first = runs.groupBy("scenario_id").agg(F.min_by(F.struct("k_lateral", "prebrake_horizon", "vehicle_count"), "run_id").alias("p"))
+    return scenario_summary(obs, runs).drop("rank").join(first, "scenario_id").select(
+        scenario_type(F.col("scenario_id")).alias("type"), "scenario_id", "runs", "n", "avg_speed", "dev_p50", "dev_p95", "dev_mean", "p.*")
+
+
+def best_arms(results: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` arms of each type with the least p95 deviation; ties go by scenario_id."""
+    order = Window.partitionBy("type").orderBy(F.col("dev_p95").asc_nulls_last(), "scenario_id")
+    return results.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+        "type", "position", *[c for c in results.columns if c != "type"])
+
+
 def ab_report(obs: DataFrame, runs: DataFrame, near: DataFrame) -> DataFrame:
     """Controller A against B: deviation distribution, limit adherence, near collisions per arm."""
     arm = F.when(F.col("scenario_id").startswith("ctrl_a_"), "A").when(F.col("scenario_id").startswith("ctrl_b_"), "B")

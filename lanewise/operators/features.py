@@ -8,7 +8,7 @@ under any partitioning, cluster size or retry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.corridor import heading_error, nearest_distance, parse_corridor, upcoming_limit
@@ -16,6 +16,7 @@ from lanewise.functions.percentiles import summarise
 from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.stats import hash_unit
 from lanewise.session import checkpoint_dir
+from lanewise.sources.outputs import replace_groups
 from lanewise.sources.recorded import OBS_KEY, blank_to_null, dedup_observations
 
 MOVING_SPEED = 0.1
@@ -131,9 +132,9 @@ def dataset_split(obs: DataFrame) -> DataFrame:
 
 
 def shuffled(df: DataFrame) -> DataFrame:
-    """Seeded shuffle inside each partition (a local sort on a key hash, no extra exchange)."""
+    """Seeded shuffle over all partitions and inside them; files partitioned by split keep this order."""
     key = hash_unit(F.col("run_id"), F.col("vehicle_id"), F.col("t"), salt=SHUFFLE_SEED)
-    return df.sortWithinPartitions(key)
+    return df.repartitionByRange("split", key).sortWithinPartitions("split", key)
 
 
 def dataset_quality(split: DataFrame) -> DataFrame:
@@ -234,16 +235,12 @@ def command_quality_model(split: DataFrame, max_iter: int = 50) -> DataFrame:
     )
 
 
-def write_features(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def write_dataset(split: DataFrame, path: str, quality_path: str | None = None) -> None:
-    """Write train/val/test in one write partitioned by split, then the quality record
-    (computed over the written data, so the plan is not re-run) as JSON beside it."""
-    shuffled(split).write.mode("overwrite").partitionBy("split").parquet(path)
-    spark: SparkSession = split.sparkSession
-    written = spark.read.parquet(path)
-    dataset_quality(written).coalesce(1).write.mode("overwrite").json(quality_path or path.rstrip("/") + "_quality")
-
+def write_dataset(split: DataFrame, path: str) -> DataFrame:
+    """Replace the dataset in ``path`` and read it back; its quality record is written beside it as JSON.
 
+    Train, val and test are one write, partitioned by split and shuffled within each.
+    """
+    splits = split.sparkSession.createDataFrame([("train",), ("val",), ("test",)], "split string")
+    written = replace_groups(shuffled(split), path, ["split"], splits, spread=False)
+    dataset_quality(written).coalesce(1).write.mode("overwrite").json(path.rstrip("/") + "_quality")
+    return written

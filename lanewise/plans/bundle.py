@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators import reports
+from lanewise.sources.outputs import replace_groups
 from lanewise.sources.recorded import OBS_COLUMNS, SNAPSHOT_COLUMNS, _dedup
 
-MINUTE_FORMAT = "yyyyMMdd'T'HHmm"
+log = logging.getLogger(__name__)
 
 
 def _event_minute(df: DataFrame) -> F.Column:
@@ -34,22 +37,9 @@ def compact_snapshots(snap: DataFrame) -> DataFrame:
     return d.withColumn("minute", _event_minute(d)).select(*SNAPSHOT_COLUMNS)
 
 
-def write_compacted(df: DataFrame, path: str) -> None:
-    """Few large files per (run_id, minute) partition, rows sorted by vehicle and time.
-
-    Dynamic partition overwrite replaces exactly the partitions being rewritten, and
-    the file committer publishes them only when the job commits, so readers never see
-    half a run.  Event-time minutes are deterministic, so a rerun replaces the same
-    partitions.
-    """
-    (
-        df.repartition("run_id", "minute")
-        .sortWithinPartitions("vehicle_id", "t")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "minute")
-        .parquet(path)
-    )
+def write_compacted(df: DataFrame, path: str) -> DataFrame:
+    """Replace the runs of ``df`` in ``path`` by few large files for each event-time minute, and read them back."""
+    return replace_groups(df, path, ["run_id", "minute"], df.select("run_id"))
 
 
 #: Reports of one run, in the order they are written.
@@ -64,41 +54,34 @@ RUN_REPORTS = {
 }
 
 
-def write_run_report(df: DataFrame, path: str) -> None:
-    """Replace this run's earlier output of a report (partitioned by run_id)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-
-
 def report_bundle(
     spark: SparkSession, obs: DataFrame, run_id: str, out_dir: str, baseline_run_id: str | None = None
 ) -> DataFrame:
     """Run every batch report for one run, write each, and list (report, status, rows).
 
-    A failing report is recorded as 'failed' and the others still run; the regression
-    report runs only when a baseline run is given ('skipped' otherwise).
+    Each report is a table ``out_dir/<report>`` in which the run's earlier rows are replaced, also by none. A failing
+    report is logged and listed as 'failed', and the others still run; the regression report runs only when a baseline
+    run is given ('skipped' otherwise).
     """
-    run_obs = obs.where(F.col("run_id") == F.lit(run_id))
+    run = spark.createDataFrame([(run_id,)], "run_id string")
+    run_obs = obs.where(F.col("run_id") == run_id)
+
+    def regression() -> DataFrame:
+        baseline = spark.createDataFrame([(baseline_run_id,)], "run_id string")
+        both = obs.where(F.col("run_id").isin(run_id, baseline_run_id))
+        return reports.regression_report(both, baseline, run).withColumn("run_id", F.lit(run_id))
+
+    builds = {name: partial(build, run_obs) for name, build in RUN_REPORTS.items()}
+    if baseline_run_id is not None:
+        builds["regression_report"] = regression
     results: list[tuple[str, str, int | None]] = []
-    for name, build in RUN_REPORTS.items():
-        path = os.path.join(out_dir, name)
+    for name, build in builds.items():
         try:
-            write_run_report(build(run_obs), path)
-            rows = spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).count()
-            results.append((name, "ok", rows))
-        except Exception:  # one report failing must not stop the bundle
+            written = replace_groups(build(), os.path.join(out_dir, name), ["run_id"], run)
+            results.append((name, "ok", written.where(F.col("run_id") == run_id).count()))
+        except Exception:
+            log.exception("report %s of run %s failed", name, run_id)
             results.append((name, "failed", None))
     if baseline_run_id is None:
         results.append(("regression_report", "skipped", None))
-    else:
-        path = os.path.join(out_dir, "regression_report")
-        try:
-            base = spark.createDataFrame([(baseline_run_id,)], "run_id string")
-            cand = spark.createDataFrame([(run_id,)], "run_id string")
-            both = obs.where(F.col("run_id").isin(run_id, baseline_run_id))
-            reg = reports.regression_report(both, base, cand).withColumn("run_id", F.lit(run_id))
-            write_run_report(reg, path)
-            rows = spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).count()
-            results.append(("regression_report", "ok", rows))
-        except Exception:
-            results.append(("regression_report", "failed", None))
     return spark.createDataFrame(results, "report string, status string, rows bigint")

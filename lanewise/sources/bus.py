@@ -122,30 +122,29 @@ def snapshot_vehicles(snap: DataFrame) -> DataFrame:
     ).drop("vehicles_v")
 
 
-def bus_demux(bus: DataFrame) -> DataFrame:
-    """One row per message: kind, subject vehicle, event time and validity.
+def valid_message(d: DataFrame) -> Column:
+    """Whether a decoded message is sound.
 
-    Valid: a JSON object with numeric t for obs, cmd and snapshots; obs and cmd also
+    A JSON object with numeric t for obs, cmd and snapshots; obs and cmd also
     need a string id equal to the subject's vehicle; other kinds only need an object.
     """
-    d = decode(bus)
-    v = F.col("v")
-    obj = is_object(F.col("data"), v)
-    t_ok = is_number(v, "$.t")
+    v, kind = F.col("v"), F.col("kind")
+    obj, t_ok = is_object(F.col("data"), v), is_number(v, "$.t")
     id_match = is_string(v, "$.id") & (F.try_variant_get(v, "$.id", "string") == F.col("subject_vehicle"))
-    kind = F.col("kind")
-    valid = (
-        F.when(kind.isin("obs", "cmd"), obj & t_ok & F.coalesce(id_match, F.lit(False)))
-        .when(kind == "snapshots", obj & t_ok)
-        .otherwise(obj)
-    )
+    return (F.when(kind.isin("obs", "cmd"), obj & t_ok & F.coalesce(id_match, F.lit(False)))
+            .when(kind == "snapshots", obj & t_ok).otherwise(obj))
+
+
+def bus_demux(bus: DataFrame) -> DataFrame:
+    """One row per message: kind, subject vehicle, event time and validity."""
+    d = decode(bus)
+    d = d.withColumn("valid", valid_message(d))
+    v, kind = F.col("v"), F.col("kind")
     return d.select(
-        "msg_id",
-        "capture_id",
-        "kind",
+        "msg_id", "capture_id", "kind",
         F.when(kind.isin("obs", "cmd"), F.col("subject_vehicle")).alias("vehicle_id"),
-        F.when(valid & t_ok, F.try_variant_get(v, "$.t", "bigint")).alias("event_t"),
-        valid.alias("valid"),
+        F.when(F.col("valid") & is_number(v, "$.t"), F.try_variant_get(v, "$.t", "bigint")).alias("event_t"),
+        "valid",
     )
 
 
@@ -172,20 +171,14 @@ def fleet_reconcile(bus: DataFrame) -> DataFrame:
     return j.select("capture_id", "vehicle_id", action.alias("action"))
 
 
-def write_demux(bus: DataFrame, out_dir: str) -> None:
-    """Typed tables for observations, commands and snapshots (one row per vehicle),
-    plus the quarantine of invalid messages with their raw data."""
-    import os
-
+def typed_tables(bus: DataFrame) -> dict[str, DataFrame]:
+    """Observations, commands, snapshots (one row per vehicle) and the quarantine of invalid messages."""
     d = decode(bus)
-    flags = bus_demux(bus).select("msg_id", "valid")
-    d = d.join(flags, "msg_id")
-    obs = observation_fields(d.where(F.col("valid") & (F.col("kind") == "obs")))
-    obs.drop("data").write.mode("overwrite").parquet(os.path.join(out_dir, "observations"))
-    cmd = command_fields(d.where(F.col("valid") & (F.col("kind") == "cmd")))
-    cmd.write.mode("overwrite").parquet(os.path.join(out_dir, "commands"))
-    snap = snapshot_vehicles(snapshot_fields(d.where(F.col("valid") & (F.col("kind") == "snapshots"))))
-    snap.write.mode("overwrite").parquet(os.path.join(out_dir, "snapshots"))
-    d.where(~F.col("valid")).select("msg_id", "capture_id", "subject", "data").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine")
-    )
+    d = d.withColumn("valid", valid_message(d))
+    of = lambda kind: d.where(F.col("valid") & (F.col("kind") == kind))
+    return {
+        "observations": observation_fields(of("obs")).drop("data"),
+        "commands": command_fields(of("cmd")),
+        "snapshots": snapshot_vehicles(snapshot_fields(of("snapshots"))),
+        "quarantine": d.where("not valid").select("msg_id", "capture_id", "subject", "data"),
+    }

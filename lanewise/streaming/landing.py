@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from lanewise.schemas import BUS_MESSAGE
 from lanewise.sources import bus as busdec
-from lanewise.streaming.source import exists, make_folder, run_to_end, trigger_kwargs
+from lanewise.sources.files import exists, make_folder
+from lanewise.streaming.source import run_to_end, trigger_kwargs
 
 LATE_AFTER_MS = 10_000
 #: Seconds of receive time that are sorted together.

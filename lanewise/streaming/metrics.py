@@ -25,7 +25,8 @@ from lanewise.operators.proximity import NEAR_COLLISION_M, near_pairs
 from lanewise.operators.windows import (GRID_COLS, GRID_ROWS, SLIDE, WINDOW, WINDOW_SECONDS, WORLD_HEIGHT, WORLD_WIDTH,
                                         event_time, with_grid_cell)
 from lanewise.streaming.landing import LATE_AFTER_MS, landed_schema
-from lanewise.streaming.source import file_stream, make_folder, run_to_end, trigger_kwargs
+from lanewise.sources.files import make_folder
+from lanewise.streaming.source import file_stream, run_to_end, trigger_kwargs
 
 STALE_AFTER_MS = 250
 #: Event time for which a tick can still be answered; a reply that comes later only counts for later ticks.

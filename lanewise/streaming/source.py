@@ -7,22 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lanewise.schemas import BUS_MESSAGE
-
-
-def _file_system(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is there, in any store that Spark can reach."""
-    files, target = _file_system(spark, path)
-    return files.exists(target)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    files, target = _file_system(spark, path)
-    files.mkdirs(target)
+from lanewise.sources.files import file_system
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -30,7 +15,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    files, target = _file_system(spark, path)
+    files, target = file_system(spark, path)
     if files.getFileStatus(target).isFile():
         # a stream source needs a folder or a glob; this glob matches exactly the one file
         path = path[:-1] + "[" + path[-1] + "]"
