@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import catalogue, commands, experiments, proximity, reports, spatial, windows
+from lanewise.operators import catalogue, commands, experiments, proximity, reports, spatial, turns, windows
 from lanewise.operators import features as feat
 from lanewise.plans import bundle, graphs, lanegraph, mapmatch
 from lanewise.sources import bus
@@ -272,6 +272,10 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.pagerank(_t(spark, data_dir, "road_maps"))
 
 
+def nearest_fork(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.nearest_fork(_t(spark, data_dir, "road_maps"))
+
+
 # ---------------------------------------------------------------- experiments
 def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.scenario_summary(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
@@ -386,6 +390,14 @@ def route_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.route_choice(_t(spark, data_dir, "commands"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps"))
 
 
+def turning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turns.turning_counts(*(_t(spark, data_dir, n) for n in ("observations", "commands", "runs", "road_maps")))
+
+
+def lane_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turns.lane_travel_time(*(_t(spark, data_dir, n) for n in ("observations", "runs", "road_maps")))
+
+
 # ---------------------------------------------------------------- write-side jobs
 def compact_recordings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compacted observations; snapshots are compacted alike beside them."""

@@ -2,11 +2,12 @@
 
 import math
 import os
+import random
 
 import pytest
 
 from lanewise import jobs
-from lanewise.plans import graphs, lanegraph
+from lanewise.plans import graphs, lanegraph, map_graph
 from lanewise.sources.tables import read_table
 from tests import graph_reference as ref
 
@@ -96,3 +97,27 @@ def test_jobs_exist():
     for name in ["shortest_hops", "shortest_path_metres", "strong_components", "all_lanes_reachable",
                  "betweenness", "first_successor_cycles", "pagerank"]:
         assert callable(getattr(jobs, name))
+
+
+def test_nearest_fork(maps, graph):
+    lanes, adj = graph
+    got = {(r.map_id, r.lane_id): (r.fork_lane, r.hops, r.metres) for r in graphs.nearest_fork(maps).collect()}
+    for m, lengths in lanes.items():
+        paths = ref.dijkstra_metres(sorted(lengths), adj.get(m, {}), lengths)
+        forks = {lane for lane, ahead in adj.get(m, {}).items() if len(ahead) > 1}
+        for lane in lengths:
+            ways = [(round(d, 6), hops, fork) for (s, fork), (d, hops) in paths.items() if s == lane and fork in forks]
+            want = (0.0, 0, lane) if lane in forks else min(ways, default=(None, None, None))
+            fork, hops, metres = got.pop((m, lane))
+            assert (None if metres is None else round(metres, 6), hops, fork) == want
+    assert not got
+
+
+def test_walks_on_random_graphs():
+    r = random.Random(8)
+    for _ in range(300):
+        names = [f"l{i}" for i in range(r.randrange(1, 9))]
+        ahead = {n: sorted(r.sample(names, min(len(names), r.choice([0, 1, 1, 2])))) for n in names}
+        links = {n: a for n, a in ahead.items() if a}
+        assert map_graph.components(ahead, {}) == ref.components(names, links)
+        assert map_graph.first_successor_walks(ahead, {}) == ref.first_successor(names, links)
