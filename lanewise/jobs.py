@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import catalogue, commands, experiments, proximity, reports, spatial, turns, windows
+from lanewise.operators import catalogue, commands, experiments, incidents, proximity, reports, spatial, turns, windows
 from lanewise.operators import features as feat
 from lanewise.plans import bundle, graphs, lanegraph, mapmatch
 from lanewise.sources import bus
@@ -116,6 +116,11 @@ def footprint_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.footprint_contacts(_t(spark, data_dir, "snapshots"))
 
 
+def incident_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    tables = [_t(spark, data_dir, n) for n in ("observations", "snapshots", "commands", "runs", "road_maps")]
+    return _saved(incidents.incident_log(*tables), "incident_log", tables[3], out_dir)
+
+
 # ---------------------------------------------------------------- catalogue and quality
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.latest_state(_t(spark, data_dir, "snapshots"))
@@ -185,6 +190,12 @@ def state_action_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.state_action_triples(_t(spark, data_dir, "observations"), _t(spark, data_dir, "commands"))
 
 
+def policy_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training set of a learned controller ``out_dir/policy``, with its quality record beside it."""
+    dataset = feat.policy_dataset(*(_t(spark, data_dir, n) for n in ("observations", "commands", "runs", "road_maps")))
+    return feat.write_dataset(dataset, os.path.join(out_dir or scratch_path(spark, "tables"), "policy"), feat.policy_quality)
+
+
 def balanced_by_road_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.balanced_by_road_type(
         _t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"), _t(spark, data_dir, "road_maps")
@@ -281,6 +292,13 @@ def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.scenario_summary(_t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
 
 
+def scenario_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Planned arms and how far they are recorded; the plan itself, with start jitter, is written as a table."""
+    plan = experiments.planned_arms(spark)
+    written = _saved(plan, "scenario_plan", plan, out_dir, "type")
+    return experiments.recorded_arms(written.drop("start_jitter_m"), _t(spark, data_dir, "observations"), _t(spark, data_dir, "runs"))
+
+
 def experiment_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten best arms of each experiment type, from a results table with one row per arm recorded so far."""
     runs = _t(spark, data_dir, "runs")
@@ -297,7 +315,7 @@ def replay_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.best_params(policy_replay(spark, data_dir))
+    return experiments.best_params(_t(spark, data_dir, "observations"))
 
 
 def ab_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +340,10 @@ def bus_demux(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return bus.bus_demux(messages)
 
 
+def agent_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bus.agent_latency(_t(spark, data_dir, "bus_messages"))
+
+
 def fleet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bus.fleet_reconcile(_t(spark, data_dir, "bus_messages"))
 

@@ -9,14 +9,14 @@ literal array - no join, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.corridor import nearest_distance, nearest_point, parse_corridor
 from lanewise.functions.geometry import distance, wrap_angle
 from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.percentiles import summarise
-from lanewise.functions.stats import safe_ratio
+from lanewise.functions.stats import hash_unit, safe_ratio
 from lanewise.operators.catalogue import scenario_type
 from lanewise.sources.recorded import OBS_KEY, dedup_observations
 
@@ -73,6 +73,11 @@ def controller_inputs(obs: DataFrame, horizons: list[int] = HORIZON_GRID) -> Dat
     )
 
 
+def steering(k: Column) -> Column:
+    """Steer command of the controller with lateral gain ``k``."""
+    return clamp(F.col("heading_error") + F.atan2(k * F.col("signed_lateral_m"), F.col("speed") + F.lit(K_SOFT)), STEER_MIN, STEER_MAX)
+
+
 def replay_commands(inputs: DataFrame, k_values: list[float] = K_LATERAL_GRID, horizons: list[int] = HORIZON_GRID) -> DataFrame:
     """Expand controller inputs over the parameter grid and compute steer and accel."""
     g = inputs.withColumn("_p", F.explode(_grid(k_values, horizons)))
@@ -80,7 +85,6 @@ def replay_commands(inputs: DataFrame, k_values: list[float] = K_LATERAL_GRID, h
     h = F.col("_p.prebrake_horizon")
     idx = F.array_position(F.array(*[F.lit(x) for x in horizons]), h).cast("int")
     e = F.col("signed_lateral_m")
-    steer = clamp(F.col("heading_error") + F.atan2(k * e, F.col("speed") + F.lit(K_SOFT)), STEER_MIN, STEER_MAX)
     target = F.element_at(F.col("_limits"), idx) * F.greatest(F.lit(MIN_LAT_FACTOR), F.lit(1.0) - F.lit(K_LAT_SPEED) * F.abs(e))
     accel = clamp(F.lit(SPEED_KP) * (target - F.col("speed")), ACCEL_MIN, ACCEL_MAX)
     ok = F.coalesce(F.col("_has_corridor"), F.lit(False))
@@ -88,7 +92,7 @@ def replay_commands(inputs: DataFrame, k_values: list[float] = K_LATERAL_GRID, h
         "*",
         k.alias("k_lateral"),
         h.alias("prebrake_horizon"),
-        F.when(ok, steer).otherwise(F.lit(SAFE_STEER)).alias("steer"),
+        F.when(ok, steering(k)).otherwise(F.lit(SAFE_STEER)).alias("steer"),
         F.when(ok, accel).otherwise(F.lit(SAFE_ACCEL)).alias("accel"),
     ).drop("_p")
 
@@ -99,18 +103,18 @@ def policy_replay(obs: DataFrame) -> DataFrame:
     return r.select(*OBS_KEY, "k_lateral", "prebrake_horizon", "signed_lateral_m", "heading_error", "steer", "accel")
 
 
-def best_params(replay: DataFrame) -> DataFrame:
-    """The sweep point with the least mean |lateral error| (ties: least mean |steer|, k, horizon)."""
-    per = replay.where(F.col("signed_lateral_m").isNotNull()).groupBy("k_lateral", "prebrake_horizon").agg(
-        F.avg(F.abs("signed_lateral_m")).alias("mean_abs_error"), F.avg(F.abs("steer")).alias("mean_abs_steer")
-    )
-    best = per.agg(F.min(F.struct("mean_abs_error", "mean_abs_steer", "k_lateral", "prebrake_horizon")).alias("b"))
-    return best.where(F.col("b").isNotNull()).select(
-        F.col("b.k_lateral").alias("k_lateral"),
-        F.col("b.prebrake_horizon").alias("prebrake_horizon"),
-        F.col("b.mean_abs_error").alias("mean_abs_error"),
-        F.col("b.mean_abs_steer").alias("mean_abs_steer"),
-    )
+def best_params(obs: DataFrame) -> DataFrame:
+    """The sweep point with the least mean |lateral error| (ties: least mean |steer|, k, horizon).
+
+    The recorded error is the same for every sweep point and the steer command depends on k alone, so one pass
+    averages the error once and the steer for each k; rounding can't decide between equal points.
+    """
+    inputs = controller_inputs(obs, HORIZON_GRID[:1]).where("signed_lateral_m is not null")
+    means = inputs.agg(F.avg(F.abs("signed_lateral_m")).alias("mean_abs_error"),
+                       *[F.avg(F.abs(steering(F.lit(k)))).alias(f"steer_{i}") for i, k in enumerate(K_LATERAL_GRID)])
+    points = [F.struct(F.col(f"steer_{i}").alias("mean_abs_steer"), F.lit(k).alias("k_lateral")) for i, k in enumerate(K_LATERAL_GRID)]
+    return means.where("mean_abs_error is not null").withColumn("best", F.array_min(F.array(*points))).select(
+        "best.k_lateral", F.lit(min(HORIZON_GRID)).alias("prebrake_horizon"), "mean_abs_error", "best.mean_abs_steer")
 
 
 def replay_outcome(obs: DataFrame, vehicle_length: float = DEFAULT_VEHICLE_LENGTH) -> DataFrame:
@@ -164,6 +168,31 @@ def scenario_summary(obs: DataFrame, runs: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def planned_arms(spark: SparkSession) -> DataFrame:
+    """Every planned experiment arm with its parameters; robustness arms start up to 3 m beside their lane."""
+    defaults = {"k_lateral": 2.5, "k_soft": K_SOFT, "prebrake_horizon": 20, "vehicle_count": 1, "duration_sec": 60}
+    arms = [{"scenario_id": f"sweep_k{k:.1f}_h{h}", "k_lateral": k, "prebrake_horizon": h, "duration_sec": 90} for k in K_LATERAL_GRID for h in HORIZON_GRID]
+    arms += [{"scenario_id": f"density_{n}v", "vehicle_count": n, "duration_sec": 120} for n in (5, 10, 15, 20)]
+    arms += [{"scenario_id": f"ctrl_a_{i:03}"} for i in range(500)]
+    arms += [{"scenario_id": f"ctrl_b_{i:03}", "k_lateral": 3.5, "prebrake_horizon": 15} for i in range(500)]
+    arms += [{"scenario_id": f"robust_{i:03}"} for i in range(20)]
+    schema = "scenario_id string, k_lateral double, k_soft double, prebrake_horizon int, vehicle_count int, duration_sec int"
+    table = spark.createDataFrame([defaults | arm for arm in arms], schema)
+    kind = scenario_type(F.col("scenario_id"))
+    jitter = F.round(0.5 + 2.5 * hash_unit(F.col("scenario_id"), salt="start"), 2)
+    return table.select("scenario_id", kind.alias("type"), *table.columns[1:], F.when(kind == "map_robustness", jitter).alias("start_jitter_m"))
+
+
+def recorded_arms(plan: DataFrame, obs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The plan with each arm's recorded runs, and how much of its planned ticks the fullest of them has."""
+    ticks = obs.select(*OBS_KEY).distinct().groupBy("run_id").agg(F.count("*").alias("ticks"))
+    found = runs.select("run_id", "scenario_id").join(ticks, "run_id", "left").groupBy("scenario_id").agg(
+        F.count("*").alias("runs"), F.max("ticks").alias("ticks"))
+    planned = F.col("vehicle_count") * F.col("duration_sec") / TICK_S
+    return plan.join(found, "scenario_id", "left").select(
+        *plan.columns, F.coalesce("runs", F.lit(0)).alias("runs"), F.coalesce(F.col("ticks") / planned, F.lit(0.0)).alias("recorded_share"))
+
+
 def arm_results(obs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per arm its summary, experiment type, and the parameters of its run with the least run_id."""
     first = runs.groupBy("scenario_id").agg(F.min_by(F.struct("k_lateral", "prebrake_horizon", "vehicle_count"), "run_id").alias("p"))

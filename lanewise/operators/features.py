@@ -8,6 +8,8 @@ under any partitioning, cluster size or retry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -206,6 +208,24 @@ def balanced_by_road_type(obs: DataFrame, runs: DataFrame, maps: DataFrame) -> D
     )
 
 
+POLICY_COLUMNS = [
+    *OBS_KEY, "split", "road_type", "lateral_dev_t", "heading_error", "speed_ratio", "upcoming_curv", "at_junction", "desired_accel",
+    "desired_steer", "next_t", "next_x", "next_y", "next_heading", "next_speed", "lateral_dev_t1", LABEL,
+]
+
+
+def policy_dataset(obs: DataFrame, commands: DataFrame, runs: DataFrame, maps: DataFrame) -> DataFrame:
+    """What a learned controller trains on: answered ticks balanced between road types, with command and next state."""
+    balanced = balanced_by_road_type(obs, runs, maps).select(*OBS_KEY, "road_type")
+    triples = state_action_triples(obs, commands).where("desired_accel is not null")
+    return with_split(triples.join(balanced, OBS_KEY)).select(*POLICY_COLUMNS)
+
+
+def policy_quality(dataset: DataFrame) -> DataFrame:
+    """Rows and the share of positive labels for each split and road type."""
+    return dataset.groupBy("split", "road_type").agg(F.count("*").alias("rows"), F.round(F.avg(LABEL), 4).alias("positive_label_ratio"))
+
+
 def command_quality_model(split: DataFrame, max_iter: int = 50) -> DataFrame:
     """Logistic-regression classifier of ``label_good_cmd`` trained on the train split
     (distributed L-BFGS) and scored on the test split: one row per test row."""
@@ -235,12 +255,12 @@ def command_quality_model(split: DataFrame, max_iter: int = 50) -> DataFrame:
     )
 
 
-def write_dataset(split: DataFrame, path: str) -> DataFrame:
+def write_dataset(split: DataFrame, path: str, quality: Callable[[DataFrame], DataFrame] = dataset_quality) -> DataFrame:
     """Replace the dataset in ``path`` and read it back; its quality record is written beside it as JSON.
 
     Train, val and test are one write, partitioned by split and shuffled within each.
     """
     splits = split.sparkSession.createDataFrame([("train",), ("val",), ("test",)], "split string")
     written = replace_groups(shuffled(split), path, ["split"], splits, spread=False)
-    dataset_quality(written).coalesce(1).write.mode("overwrite").json(path.rstrip("/") + "_quality")
+    quality(written).coalesce(1).write.mode("overwrite").json(path.rstrip("/") + "_quality")
     return written

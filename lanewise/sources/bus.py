@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.percentiles import summarise
 from lanewise.schemas import CORRIDOR, SNAPSHOT_VEHICLE
 
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -182,3 +183,22 @@ def typed_tables(bus: DataFrame) -> dict[str, DataFrame]:
         "snapshots": snapshot_vehicles(snapshot_fields(of("snapshots"))),
         "quarantine": d.where("not valid").select("msg_id", "capture_id", "subject", "data"),
     }
+
+
+def agent_latency(bus: DataFrame, target_ms: float = 30.0) -> DataFrame:
+    """Per capture and vehicle the milliseconds from an observation to the command that answers it, against the target.
+
+    Of repeated messages the first received counts.
+    """
+    d = decode(bus)
+    v = F.col("v")
+    sound = d.where(F.col("kind").isin("obs", "cmd") & F.col("subject").rlike("^sim[.](obs|cmd)[.]")
+                    & is_object(F.col("data"), v) & is_number(v, "$.t") & is_string(v, "$.id"))
+    # the exact time, as observation and command must agree on it
+    sent = sound.select("capture_id", "kind", "ts", F.try_variant_get(v, "$.id", "string").alias("vehicle_id"), F.try_variant_get(v, "$.t", "double").alias("t"))
+    first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("ts")))
+    ticks = sent.groupBy("capture_id", "vehicle_id", "t").agg(first("obs").alias("asked"), first("cmd").alias("answered")).where("asked is not null")
+    latency = ticks.select("capture_id", "vehicle_id", ((F.col("answered") - F.col("asked")) * 1000).alias("latency"))
+    found = summarise(latency, ["capture_id", "vehicle_id"], [F.count("*").alias("observations"), F.count("latency").alias("answered")],
+                      "latency", {"p50_ms": 0.5, "p95_ms": 0.95})
+    return found.select("capture_id", "vehicle_id", "observations", "answered", "p50_ms", "p95_ms", (F.col("p95_ms") < target_ms).alias("on_target"))

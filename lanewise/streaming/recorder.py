@@ -1,7 +1,7 @@
 """Streaming recorder: land observation and snapshot messages as flat Parquet tables.
 
 Observations go to a table partitioned by run (capture) and event-time minute,
-snapshots one row per vehicle likewise, and malformed observation messages to a
+snapshots one row per vehicle likewise, and malformed messages of both kinds to a
 quarantine table with their msg_id.  Each output is a file sink with its own
 checkpoint: a restart resumes from the last committed batch, without loss or repeats.
 """
@@ -46,10 +46,15 @@ def recorded_observations(decoded: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_observations(decoded: DataFrame) -> DataFrame:
-    o = busdec.observation_fields(decoded.where(F.col("subject").startswith("sim.obs.")))
-    bad = o.where(~(F.col("is_object") & F.col("t_ok") & F.col("xy_ok") & F.col("speed_ok") & F.col("id_ok")))
-    return bad.select("msg_id", "capture_id", "ts", "subject", "data")
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """Observation and snapshot messages that can't be recorded, as they came."""
+    raw = ["msg_id", "capture_id", "ts", "subject", "data"]
+    v = F.col("v")
+    obj, t_ok = busdec.is_object(F.col("data"), v), busdec.is_number(v, "$.t")
+    sound_obs = obj & t_ok & busdec.is_number(v, "$.x") & busdec.is_number(v, "$.y") & busdec.is_number(v, "$.speed") & busdec.is_string(v, "$.id")
+    sound_snapshot = obj & t_ok & F.coalesce(busdec.json_kind(v, "$.vehicles").startswith("ARRAY"), F.lit(False))
+    bad = (F.col("subject").startswith("sim.obs.") & ~sound_obs) | ((F.col("subject") == "sim.snapshots") & ~sound_snapshot)
+    return decoded.where(bad).select(*raw)
 
 
 def recorded_snapshots(decoded: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def record(spark: SparkSession, bus_path: str, out_dir: str, once: bool = True,
     outputs = {
         "observations": (recorded_observations(decoded), ["run_id", "minute"]),
         "snapshots": (recorded_snapshots(decoded), ["run_id", "minute"]),
-        "quarantine": (quarantined_observations(decoded), ["capture_id"]),
+        "quarantine": (quarantined(decoded), ["capture_id"]),
     }
     queries = []
     for name, (df, parts) in outputs.items():
