@@ -13,18 +13,22 @@ from lanewise.session import parked
 
 
 def summarise(
-    rows: DataFrame, by: list[str], figures: list[Column], value: str, percentiles: dict[str, float], interpolated: bool = False
+    rows: DataFrame, by: list[str], figures: list[Column] | None, value: str, percentiles: dict[str, float], interpolated: bool = False
 ) -> DataFrame:
     """One row per group: ``by``, the aggregates ``figures`` and the named ``percentiles`` of ``value``.
 
+    Without ``figures`` the number, mean and greatest of the values are given as n, mean and max. They follow from the
+    counted values, so the rows aren't stored; groups without values are left out then.
+
     A percentile q of n values is the least value with at least q * n values up to it or, if ``interpolated``, lies
     between the values nearest to position q * (n - 1). NULL values don't count; a group
     without others has NULL percentiles. NULL keys form groups of their own.
     """
     group = F.struct(*by).alias("_group")
-    rows = parked(rows, "measured")
+    rows = parked(rows, "measured") if figures is not None else rows
     counts = parked(
-        rows.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("_value")).agg(F.count("*").alias("_n"))
+        # counted before it is filtered, as a filter on the value itself would work it out twice
+        rows.groupBy(group, F.col(value).alias("_value")).agg(F.count(value).alias("_n")).where("_n > 0")
         .repartitionByRange("_group", "_value").withColumn("_range", F.spark_partition_id()), "value-ranges")
 
     whole = Window.partitionBy("_group")
@@ -49,5 +53,8 @@ def summarise(
         low, high = (F.element_at("_at", f(position(q)).cast("long")) for f in (F.floor, F.ceil))
         return low + (high - low) * (position(q) - F.floor(position(q))) if interpolated else low
 
+    if figures is None:
+        figures = [F.sum("_n").alias("n"), (F.sum(F.col("_n") * F.col("_value")) / F.sum("_n")).alias("mean"), F.max("_value").alias("max")]
+        rows, group = counts, F.col("_group")
     measured = found.select("_group", *[percentile(q).alias(name) for name, q in percentiles.items()])
     return rows.groupBy(group).agg(*figures).join(measured, "_group", "left").select("_group.*", "*").drop("_group")

@@ -17,7 +17,7 @@ from lanewise.functions.corridor import heading_error, nearest_distance, parse_c
 from lanewise.functions.percentiles import summarise
 from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.stats import hash_unit
-from lanewise.session import checkpoint_dir
+from lanewise.session import checkpoint_dir, parked
 from lanewise.sources.outputs import replace_groups
 from lanewise.sources.recorded import OBS_KEY, blank_to_null, dedup_observations
 
@@ -65,6 +65,8 @@ def _feature_frame(obs: DataFrame, next_cols: list[str] | None = None) -> DataFr
         upcoming_limit(corridor, CURVATURE_HORIZON).alias("upcoming_curv"),
     )
     wanted = ["lateral_dev_t", *(next_cols or [])]
+    # a few numbers a tick, stored once: finding the next tick reads them twice, the corridor text only once
+    d = parked(d, "tick-features")
     n = with_neighbours(d, ["run_id", "vehicle_id"], "t", {1: wanted}, prefix={1: "next_"})
     n = n.withColumnRenamed("next_lateral_dev_t", "lateral_dev_t1")
     return n.withColumn(

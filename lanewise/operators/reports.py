@@ -45,16 +45,15 @@ def moving_with_corridor(obs: DataFrame, extra: list[str]) -> DataFrame:
 def lateral_deviation_by_road(obs: DataFrame) -> DataFrame:
     """Per (run_id, road_id): n, nearest-rank p50/p95/p99, mean and max deviation."""
     d = moving_with_corridor(obs, ["road_id"]).withColumn("road_id", blank_to_null(F.col("road_id")))
-    figures = [F.count("dev").alias("n"), F.avg("dev").alias("mean_dev"), F.max("dev").alias("max_dev")]
-    found = summarise(d.select("run_id", "road_id", "dev"), ["run_id", "road_id"], figures, "dev", DEVIATION_PERCENTILES)
-    return found.where(F.col("n") > 0).select("run_id", "road_id", "n", *DEVIATION_PERCENTILES, "mean_dev", "max_dev")
+    found = summarise(d.select("run_id", "road_id", "dev"), ["run_id", "road_id"], None, "dev", DEVIATION_PERCENTILES)
+    return found.select("run_id", "road_id", "n", *DEVIATION_PERCENTILES, F.col("mean").alias("mean_dev"), F.col("max").alias("max_dev"))
 
 
 def lateral_deviation_by_vehicle(obs: DataFrame) -> DataFrame:
     """Per (run_id, vehicle_id): n and nearest-rank p50/p95/p99 of deviation."""
     d = moving_with_corridor(obs, [])
-    found = summarise(d.select("run_id", "vehicle_id", "dev"), ["run_id", "vehicle_id"], [F.count("dev").alias("n")], "dev", DEVIATION_PERCENTILES)
-    return found.where(F.col("n") > 0)
+    found = summarise(d.select("run_id", "vehicle_id", "dev"), ["run_id", "vehicle_id"], None, "dev", DEVIATION_PERCENTILES)
+    return found.drop("mean", "max")
 
 
 def deviation_histogram_by_road_type(
@@ -174,7 +173,7 @@ def regression_report(obs: DataFrame, baseline_runs: DataFrame, candidate_runs:
     d = with_deviation(obs, []).where(F.col("speed") > MOVING_SPEED)
     sides = baseline_runs.select("run_id", F.lit("baseline").alias("side")).union(
         candidate_runs.select("run_id", F.lit("candidate").alias("side"))).distinct()
-    found = summarise(d.join(sides, "run_id").select("side", "dev"), ["side"], [F.count("dev").alias("n")], "dev", {"p95": 0.95})
+    found = summarise(d.join(sides, "run_id").select("side", "dev"), ["side"], None, "dev", {"p95": 0.95})
     agg = found.agg(*[F.round(F.max(F.when(F.col("side") == side, F.col("p95"))), 4).alias(f"{side}_p95") for side in ("baseline", "candidate")])
     change = F.round(
         safe_ratio(F.col("candidate_p95") - F.col("baseline_p95"), F.col("baseline_p95")) * 100, 2
