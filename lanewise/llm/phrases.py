@@ -199,5 +199,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     names = documents.columns
     key, found = (next(n for k in range(len(names) + 1) if (n := f"_{stem}{k}") not in names) for stem in ("row", "spans"))
     rows = documents.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    joined = rows.join(light(spans.toDF(key, found)), key, "left").withColumn(found, cut("text", found))
+    # as Spark takes it for random, a later filter on its result doesn't make it run twice
+    joined = rows.join(light(spans.toDF(key, found)), key, "left").withColumn(found, cut.asNondeterministic()("text", found))
     return joined.select(*(n for n in names if n not in ("kept_text", "n_words", "n_removed")), f"{found}.*")
