@@ -2,9 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -25,43 +23,6 @@ CORRIDOR_POINT = StructType(
 )
 CORRIDOR = ArrayType(CORRIDOR_POINT)
 
-JUNCTION = StructType(
-    [
-        StructField("at_edge", StringType()),
-        StructField("choices", ArrayType(StringType())),
-        StructField("current_choice", StringType()),
-    ]
-)
-
-#: Observation message as published on the bus (``sim.obs.<vehicle>``).
-OBSERVATION_MESSAGE = StructType(
-    [
-        StructField("t", LongType()),
-        StructField("t_iso", StringType()),
-        StructField("id", StringType()),
-        StructField("x", DoubleType()),
-        StructField("y", DoubleType()),
-        StructField("heading", DoubleType()),
-        StructField("speed", DoubleType()),
-        StructField("lane_corridor", CORRIDOR),
-        StructField("junction", JUNCTION),
-    ]
-)
-
-#: Controller reply (``sim.cmd.<vehicle>``).
-COMMAND_MESSAGE = StructType(
-    [
-        StructField("t", LongType()),
-        StructField("id", StringType()),
-        StructField("desired_accel", DoubleType()),
-        StructField("desired_steer", DoubleType()),
-        StructField(
-            "junction_choice",
-            StructType([StructField("at_edge", StringType()), StructField("choice", StringType())]),
-        ),
-    ]
-)
-
 SNAPSHOT_VEHICLE = StructType(
     [
         StructField("id", StringType()),
@@ -74,56 +35,6 @@ SNAPSHOT_VEHICLE = StructType(
     ]
 )
 
-#: World snapshot (``sim.snapshots``): every vehicle's pose after one tick.
-SNAPSHOT_MESSAGE = StructType(
-    [
-        StructField("t", LongType()),
-        StructField("t_iso", StringType()),
-        StructField("vehicles", ArrayType(SNAPSHOT_VEHICLE)),
-    ]
-)
-
-#: Fleet announcement (``sim.vehicles``).
-FLEET_MESSAGE = StructType(
-    [
-        StructField(
-            "vehicles",
-            ArrayType(
-                StructType(
-                    [
-                        StructField("id", StringType()),
-                        StructField("color", StringType()),
-                        StructField("length", DoubleType()),
-                        StructField("width", DoubleType()),
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
-#: Recorded observation table (flat, corridor kept as JSON text).
-RECORDED_OBSERVATION = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("minute", StringType()),
-        StructField("t", LongType()),
-        StructField("t_iso", StringType()),
-        StructField("vehicle_id", StringType()),
-        StructField("x", DoubleType()),
-        StructField("y", DoubleType()),
-        StructField("heading", DoubleType()),
-        StructField("speed", DoubleType()),
-        StructField("corridor_len", IntegerType()),
-        StructField("lane_id", StringType()),
-        StructField("road_id", StringType()),
-        StructField("speed_limit", DoubleType()),
-        StructField("at_junction", BooleanType()),
-        StructField("junction_edge", StringType()),
-        StructField("corridor_json", StringType()),
-    ]
-)
-
 BUS_MESSAGE = StructType(
     [
         StructField("msg_id", LongType()),
