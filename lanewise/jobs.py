@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import catalogue, commands, experiments, incidents, proximity, reports, spatial, turns, windows
 from lanewise.operators import features as feat
-from lanewise.plans import bundle, graphs, lanegraph, mapmatch
+from lanewise.plans import bundle, graphs, intake, lanegraph, mapmatch
 from lanewise.sources import bus
 from lanewise.sources import maps as maps_src
 from lanewise.sources import recorded
@@ -116,6 +116,10 @@ def footprint_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.footprint_contacts(_t(spark, data_dir, "snapshots"))
 
 
+def following_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proximity.following_gaps(_t(spark, data_dir, "observations"))
+
+
 def incident_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     tables = [_t(spark, data_dir, n) for n in ("observations", "snapshots", "commands", "runs", "road_maps")]
     return _saved(incidents.incident_log(*tables), "incident_log", tables[3], out_dir)
@@ -215,6 +219,10 @@ def map_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return _saved(maps_src.map_roads(maps), "map_roads", maps, out_dir, "map_id")
 
 
+def map_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return intake.map_intake(_t(spark, data_dir, "road_maps"), out_dir or scratch_path(spark, "tables"))
+
+
 def map_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanegraph.map_violations(_t(spark, data_dir, "road_maps"))
 

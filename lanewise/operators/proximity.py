@@ -5,6 +5,8 @@ busy lane with every other, positions are hashed into square cells at least as
 large as the search radius; one side is expanded to its 3 x 3 neighbour cells and
 the join is an equi-join on (run, tick, [lane,] cell).  Candidate pairs are then
 bounded by local density, not by group size.
+
+Who follows whom is told by the lane corridor: a corridor meets the vehicles in the cells it crosses.
 """
 
 from __future__ import annotations
@@ -12,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.corridor import parse_corridor
 from lanewise.functions.geometry import cell_key, distance
+from lanewise.session import parked
 from lanewise.sources.recorded import blank_to_null, dedup_observations, dedup_snapshots
 
 NEAR_COLLISION_M = 5.0
+#: Side of the cells that corridors cross, wider than any real lane.
+CORRIDOR_CELL_M = 16.0
 
 
 def _neighbour_offsets() -> Column:
@@ -87,3 +93,47 @@ def footprint_contacts(snap: DataFrame) -> DataFrame:
     j = j.withColumn("along", along).withColumn("across", across)
     inside = (F.abs("along") <= F.col("L") / 2) & (F.abs("across") <= F.col("W") / 2)
     return j.where(inside).select("run_id", "t", "vehicle_id", "other_id", "along", "across")
+
+
+def _vehicles_near_corridors(ticks: DataFrame) -> DataFrame:
+    """(run_id, t, vehicle_id, others): vehicles in the cells that a corridor's points reach into."""
+    places = ticks.select("run_id", "t", "x", "y", F.struct(F.col("vehicle_id").alias("id"), "x", "y", "speed").alias("other"))
+    egos = ticks.where(F.size("ahead") > 1).select("run_id", "t", "vehicle_id", "ahead")
+    too_wide = F.exists("ahead", lambda p: p["width"] > CORRIDOR_CELL_M)
+
+    def corners(p: Column) -> Column:
+        return F.array(*[F.struct(cell_key(p["x"] + i * p["width"], CORRIDOR_CELL_M).alias("cx"), cell_key(p["y"] + j * p["width"], CORRIDOR_CELL_M).alias("cy"))
+                         for i in (-0.5, 0.5) for j in (-0.5, 0.5)])
+
+    crossed = egos.where(~too_wide).select("run_id", "t", "vehicle_id", F.inline(F.array_distinct(F.flatten(F.transform("ahead", corners)))))
+    near = crossed.join(with_cell(places, CORRIDOR_CELL_M), ["run_id", "t", "cx", "cy"]).select("run_id", "t", "vehicle_id", "other")
+    # a point wider than a cell reaches past its corners' cells; such recordings are broken, and rare
+    anywhere = egos.where(too_wide).join(places, ["run_id", "t"]).select("run_id", "t", "vehicle_id", "other")
+    return (near.union(anywhere).where(F.col("other.id") != F.col("vehicle_id"))
+            .groupBy("run_id", "t", "vehicle_id").agg(F.collect_list("other").alias("others")))
+
+
+def following_gaps(obs: DataFrame) -> DataFrame:
+    """The next vehicle ahead in each vehicle's corridor: distance along it, time to cover that, and closing speed.
+
+    A vehicle is in the corridor if it is less than half the width away from the corridor point nearest to it, and
+    ahead if that isn't the first point. Points without x, y or width don't count.
+    """
+    complete = F.filter(parse_corridor(F.col("corridor_json"), ("x", "y", "width")),
+                        lambda p: p["x"].isNotNull() & p["y"].isNotNull() & p["width"].isNotNull())
+    ticks = parked(dedup_observations(obs, ["x", "y", "speed", "corridor_json"]).select(
+        "run_id", "vehicle_id", "t", "x", "y", "speed", complete.alias("ahead")), "corridors")
+
+    ahead = F.col("ahead")
+    nearest = lambda o: F.array_min(F.transform(ahead, lambda p, i: F.struct(distance(p["x"], p["y"], o["x"], o["y"]).alias("off"), i.alias("place"))))
+    along = lambda place: F.aggregate(F.sequence(F.lit(1), place), F.lit(0.0), lambda total, i: total + distance(
+        F.get(ahead, i)["x"], F.get(ahead, i)["y"], F.get(ahead, i - 1)["x"], F.get(ahead, i - 1)["y"]))
+    met = F.transform("others", lambda o: F.struct(nearest(o).alias("at"), o.alias("other")))
+    inside = F.filter(met, lambda m: (m["at"]["place"] > 0) & (m["at"]["off"] < F.get(ahead, m["at"]["place"])["width"] / 2))
+    found = ticks.join(_vehicles_near_corridors(ticks), ["run_id", "t", "vehicle_id"]).withColumn("inside", inside)
+    leader = F.array_min(F.transform("inside", lambda m: F.struct(
+        along(m["at"]["place"]).alias("gap"), m["other"]["id"].alias("id"), m["other"]["speed"].alias("speed"))))
+    led = found.where(F.size("inside") > 0).withColumn("leader", leader)
+    gap = F.col("leader.gap")
+    return led.select("run_id", "vehicle_id", "t", F.col("leader.id").alias("leader_id"), gap.alias("gap_m"),
+                      F.when(F.col("speed") > 0, gap / F.col("speed")).alias("headway_s"), (F.col("speed") - F.col("leader.speed")).alias("closing_speed"))

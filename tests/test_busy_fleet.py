@@ -37,7 +37,7 @@ def fleet(data_root, scratch):
     return folder
 
 
-@pytest.mark.parametrize("name", ["near_collisions", "footprint_contacts", "ab_report", "density_report", "robustness_report",
+@pytest.mark.parametrize("name", ["near_collisions", "following_gaps", "footprint_contacts", "ab_report", "density_report", "robustness_report",
                                   "scenario_summary", "unknown_connections", "scenario_plan", "best_params"])
 def test_rows_match_sql(spark, fleet, name):
     found = getattr(jobs, name)(spark, fleet)
