@@ -35,33 +35,43 @@ def template(text: Column) -> Column:
     return F.lower(measured)
 
 
-def _with_windows(texts: DataFrame) -> DataFrame:
+def _with_windows(texts: DataFrame, loose: bool = True) -> DataFrame:
     """Adds ``words`` (of the template), ``even`` and ``loose``, windows as (at, upto, window) with ``window`` a hash.
 
     ``even`` has a window of eight words for each place; a shorter text is one window. Where such a window has too few
     plain words, ``loose`` has two more: one that goes on until it has enough of them, null if they are too far away or the
-    text ends, and one of the eight words with their values.
+    text ends, and one of the eight words with their values. It can be left out.
     """
     n, slots = F.size("words"), F.col("slots")
-    marked = texts.withColumn("words", word_list(template(F.col("text")))).withColumn(
-        "slots", F.array_compact(F.transform("words", lambda w, i: F.when(w.contains("\x01"), i))))
+    worded = texts.withColumn("words", word_list(template(F.col("text"))))
+    even = F.transform("words", lambda w, i: _window(i, i + WINDOW, F.xxhash64(w, *[F.get("words", i + k) for k in range(1, WINDOW)])))
+    count = F.when(n == 0, 0).otherwise(F.greatest(F.lit(1), n - (WINDOW - 1)))
+    worded = worded.withColumn("even", F.slice(even, 1, count))
+    if not loose:
+        return worded
+    marked = worded.withColumn("slots", F.array_compact(F.transform("words", lambda w, i: F.when(w.contains("\x01"), i))))
     # a window is short of plain words if it covers a placeholder and the one that is WINDOW - PLAIN further on
     short = F.zip_with(slots, F.slice(slots, WINDOW - PLAIN + 1, F.size(slots)), lambda p, q: F.when(
         (q - p < WINDOW) & (n >= WINDOW), F.sequence(F.greatest(q - (WINDOW - 1), F.lit(0)), F.least(p, n - WINDOW))))
     placed = marked.withColumn("short", F.array_distinct(F.flatten(F.array_compact(short)))).withColumn(
         "values", F.when(F.size("short") > 0, word_list(F.lower("text"))))
-
-    def window(at, upto, key):
-        return F.struct(at.alias("at"), upto.alias("upto"), key.alias("window"))
-
-    even = F.transform("words", lambda w, i: window(i, i + WINDOW, F.xxhash64(w, *[F.get("words", i + k) for k in range(1, WINDOW)])))
     ends = F.transform("short", lambda i: F.struct(i.alias("at"), F.get(F.filter(
         F.sequence(i, F.least(i + REACH, n) - 1), lambda k: ~F.get("words", k).contains("\x01")), F.lit(PLAIN - 1)).alias("last")))
-    loose = F.transform(ends, lambda e: F.struct(
-        F.when(e["last"].isNotNull(), window(e["at"], e["last"] + 1, F.xxhash64(F.slice("words", e["at"] + 1, e["last"] - e["at"] + 1)))).alias("longer"),
-        window(e["at"], e["at"] + WINDOW, F.xxhash64(F.slice("values", e["at"] + 1, WINDOW))).alias("exact")))
-    count = F.when(n == 0, 0).otherwise(F.greatest(F.lit(1), n - (WINDOW - 1)))
-    return placed.withColumn("even", F.slice(even, 1, count)).withColumn("loose", loose)
+    return placed.withColumn("loose", F.transform(ends, lambda e: F.struct(
+        F.when(e["last"].isNotNull(), _window(e["at"], e["last"] + 1, F.xxhash64(F.slice("words", e["at"] + 1, e["last"] - e["at"] + 1)))).alias("longer"),
+        _window(e["at"], e["at"] + WINDOW, F.xxhash64(F.slice("values", e["at"] + 1, WINDOW))).alias("exact"))))
+
+
+def _window(at: Column, upto: Column, key: Column) -> Column:
+    return F.struct(at.alias("at"), upto.alias("upto"), key.alias("window"))
+
+
+def _whole(length: int) -> Column:
+    """Windows of ``length`` words with their values, in which a benchmark text of that length is found as it is."""
+    words = word_list(F.lower("text"))
+    found = F.transform(F.array(words), lambda held: F.slice(F.transform(held, lambda w, i: _window(
+        i, i + length, F.xxhash64(F.lit("whole"), w, *[F.get(held, i + k) for k in range(1, length)]))), 1, F.greatest(F.lit(0), F.size(held) - (length - 1))))
+    return F.element_at(found, 1)
 
 
 def _row_key(frame: DataFrame) -> Column:
@@ -74,8 +84,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``changed`` tells that slot values differ. Texts are compared by windows of eight template
     words, or more where many of them are placeholders; at least half of an item's windows must occur at one place, where
-    words may be added or missing between them. Items of fewer words match only texts that equal them. Null and empty texts match nothing; repeated rows and repeated items give one row for each
-    pair of ids. Other columns are ignored.
+    words may be added or missing between them. Items of five to seven words are found anywhere with the same values, and
+    shorter ones only where they are the whole text. Null and empty texts match nothing; repeated rows and repeated items
+    give one row for each pair of ids. Other columns are ignored.
     """
     return leaks_by_row(documents, benchmark).groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min("changed").alias("changed"))
@@ -86,12 +97,20 @@ def leaks_by_row(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                    .withColumn("item", F.xxhash64("item_id", "text")).withColumn("item_words", word_list(F.col("text"))), "items")
     chosen = F.concat(F.filter("even", lambda w: ~F.array_contains("short", w["at"])),
                       F.transform("loose", lambda w: F.coalesce(w["longer"], w["exact"])))
-    keys = parked(items.select("item", F.size("words").alias("n_words"), F.size("even").alias("n_windows"), F.inline(chosen))
-                  .withColumnRenamed("at", "item_at"), "item-windows")
+    counts = F.size("words").alias("n_words"), F.size("even").alias("n_windows")
+    keys = items.select("item", *counts, F.inline(chosen))
+    lengths = [r.n for r in items.select(F.size("words").alias("n")).where(F.col("n").between(PLAIN, WINDOW - 1)).distinct().collect()]
+    for length in lengths:
+        keys = keys.union(items.where(F.size("words") == length).select("item", *counts, F.inline(_whole(length))))
+    keys = parked(keys.withColumnRenamed("at", "item_at"), "item-windows")
 
     rows = documents.where("text is not null").select("doc_id", "text")
-    every = F.concat("even", F.filter(F.transform("loose", lambda w: w["longer"]), lambda w: w.isNotNull()), F.transform("loose", lambda w: w["exact"]))
-    spread = _with_windows(rows.withColumn("row", _row_key(rows))).select("doc_id", "row", F.inline(every)).drop("upto")
+    every = [F.col("even"), *map(_whole, lengths)]
+    rich = not items.where(F.size("short") > 0).isEmpty()  # else no document's loose window can meet an item's
+    if rich:
+        every += [F.filter(F.transform("loose", lambda w: w["longer"]), lambda w: w.isNotNull()), F.transform("loose", lambda w: w["exact"])]
+    every = F.concat(*every)
+    spread = _with_windows(rows.withColumn("row", _row_key(rows)), rich).select("doc_id", "row", F.inline(every)).drop("upto")
     found = (spread.join(light(keys), "window").groupBy("doc_id", "row", "item", "n_words", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set(F.struct("item_at", "upto")).alias("held")))
     # Added or missing words change the shift. Places are as long as the item and overlap by half, so two copies are two places.

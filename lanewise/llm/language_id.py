@@ -59,10 +59,14 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
 def keep_known_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """The documents whose language is clear; columns stay as they are.
 
-    Texts that are null, have no letter, or fit two languages equally well are rejected.
+    Texts that are null, have no letter, or fit two languages equally well are rejected. Without a labelled text no
+    language can be told, and all documents stay.
     """
     hand_over_fewer(documents.sparkSession)
-    predict = language_of(language_dictionaries(labelled))
+    dictionaries = language_dictionaries(labelled)
+    if not dictionaries:
+        return documents
+    predict = language_of(dictionaries)
     columns = documents.columns
     mark = "_language"
     while mark in columns:

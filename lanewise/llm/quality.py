@@ -17,6 +17,8 @@ BOILERPLATE = ("all rights reserved", "click here", "cookie policy", "enable jav
                "sign up for", "subscribe to", "terms of service", "terms of use")
 #: A line fails beyond one symbol in so many words, or this share of shouted words.
 WORDS_A_SYMBOL, SHOUTED = 5, 0.5
+#: A line without punctuation at its end is a link or a menu if it has at most so many words and characters, or more than this share of capitalised words.
+LINK_WORDS, LINK_LENGTH, CAPITALISED = 3, 30, 0.6
 #: Share of its words that a document may lose.
 MOST_LOST = 0.4
 WINDOW = 5
@@ -38,7 +40,10 @@ def line_passes(line: Column) -> Column:
     symbols = F.length(line) - F.length(deleted(line, SYMBOLS))
     shouts = F.length(line) - F.length(deleted(line, "!"))
     notice = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * WORDS_A_SYMBOL <= count) & (shouts <= count * SHOUTED) & ~notice
+    open_end = ~line.rlike(rf"\p{{P}}[{SPACES}]*$")
+    link = (count <= LINK_WORDS) & (F.length(line) <= LINK_LENGTH)
+    menu = F.regexp_count(line, F.lit(rf"(?<![^{SPACES}])\p{{Lu}}")) > count * CAPITALISED
+    return (symbols * WORDS_A_SYMBOL <= count) & (shouts <= count * SHOUTED) & ~notice & ~(open_end & (link | menu))
 
 
 def repeated_words(words: Column) -> Column:

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import light, parked
+from lanewise.llm.common import deal, light, parked
 from lanewise.session import scratch_path
 
 LIMIT = 32 << 20
 #: Levels of the directory settled with one pass over the open rows.
 LEVELS = 8
+#: Shards that a task writes, on average, where there are many.
+SHARDS_A_TASK = 4
 
 
 def _prefix(key: str, bits: Column) -> Column:
@@ -24,15 +26,29 @@ def _prefix(key: str, bits: Column) -> Column:
 
 
 def shard_keys(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes`` of the text, ``key`` and the whole row as ``document``.
+    """``n_bytes`` of the text, ``key`` and the whole row as ``document``.
 
-    The first half of the key hashes id and text, and so is the same in any layout. The second
-    half hashes the row's place in the input, and parts rows that are equal.
+    The key hashes id and text in its upper half, and so is the same in any layout; its lower half is 0.
     """
-    high = F.shiftleft(F.call_function("shiftrightunsigned", F.xxhash64("doc_id", "text"), F.lit(32)), 32)
+    return documents.select(
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.shiftleft(F.call_function("shiftrightunsigned", F.xxhash64("doc_id", "text"), F.lit(32)), 32).alias("key"), F.struct("*").alias("document"))
+
+
+def _told_apart(rows: DataFrame, keys: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` and their ``keys``, where rows that share a key and are too large for one shard have keys of their own.
+
+    Only such rows are written once more, as a second pass over the input might number them differently.
+    """
+    crowded = parked(keys.groupBy("key").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("n"))
+                     .where((F.col("size") > limit) & (F.col("n") > 1)).select("key"), "crowded-keys")
+    if crowded.isEmpty():
+        return rows, keys
     low = F.call_function("shiftrightunsigned", F.xxhash64("place"), F.lit(32))
-    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("place"), F.struct("*").alias("document"))
-    return rows.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), high.bitwiseOR(low).alias("key"), "document")
+    own = parked(rows.join(light(crowded), "key", "left_semi").withColumn("place", F.monotonically_increasing_id())
+                 .withColumn("key", F.col("key").bitwiseOR(low)).select(*rows.columns), "crowded-rows")
+    return (rows.join(light(crowded), "key", "left_anti").unionByName(own),
+            keys.join(light(crowded), "key", "left_anti").unionByName(own.select(*keys.columns)))
 
 
 def _directories(open_rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
@@ -62,16 +78,19 @@ def write_shards(documents: DataFrame, path: str, limit: int = LIMIT) -> None:
     ``shard`` is the bucket's key prefix as 0s and 1s, ``root`` for an undivided table; it replaces a column of that name. A
     shard holds at most ``limit`` bytes of text, unless it is a single longer text.
     """
-    keyed = parked(shard_keys(documents), "keys")  # a second pass might number equal rows differently
-    rows, buckets = keyed.select("key", "document"), []
-    for last, directory in _directories(keyed.select("n_bytes", "key"), limit):
+    rows = shard_keys(documents)
+    rows, keys = _told_apart(rows, parked(rows.select("n_bytes", "key"), "keys"), limit)
+    buckets, shards = [], 0
+    for last, directory in _directories(keys, limit):
+        shards += directory.select("bucket").distinct().count()
         buckets.append(f"bucket{last}")
         rows = rows.withColumn("leaf", _prefix("key", F.lit(last))).join(
             light(directory).withColumnRenamed("bucket", buckets[-1]), "leaf", "left").drop("leaf")
     at = F.coalesce(*buckets)
     name = F.when(at["bits"] == 0, F.lit("root")).otherwise(F.substring(F.lpad(F.bin(at["bucket"]), 64, "0"), F.lit(65) - at["bits"], at["bits"]))
     columns = [F.col("document")[c].alias(c) for c in documents.columns if c != "shard"]
-    rows.select(*columns, name.alias("shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    tasks = max(deal(documents.sparkSession), shards // SHARDS_A_TASK)
+    rows.select(*columns, name.alias("shard")).repartition(tasks, "shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, documents: DataFrame) -> DataFrame:
