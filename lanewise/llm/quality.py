@@ -40,7 +40,7 @@ def line_passes(line: Column) -> Column:
     symbols = F.length(line) - F.length(deleted(line, SYMBOLS))
     shouts = F.length(line) - F.length(deleted(line, "!"))
     notice = F.lower(line).rlike("|".join(BOILERPLATE))
-    open_end = ~line.rlike(rf"\p{{P}}[{SPACES}]*$")
+    open_end = ~F.right(F.btrim(line, F.lit(SPACES)), F.lit(1)).rlike(r"\p{P}")
     link = (count <= LINK_WORDS) & (F.length(line) <= LINK_LENGTH)
     menu = F.regexp_count(line, F.lit(rf"(?<![^{SPACES}])\p{{Lu}}")) > count * CAPITALISED
     return (symbols * WORDS_A_SYMBOL <= count) & (shouts <= count * SHOUTED) & ~notice & ~(open_end & (link | menu))
