@@ -18,6 +18,7 @@ from lanewise.functions.sequence import with_neighbours
 from lanewise.functions.percentiles import summarise
 from lanewise.functions.stats import hash_unit, safe_ratio
 from lanewise.operators.catalogue import scenario_type
+from lanewise.session import parked
 from lanewise.sources.recorded import OBS_KEY, dedup_observations
 
 MOVING_SPEED = 0.1
@@ -120,28 +121,29 @@ def best_params(obs: DataFrame) -> DataFrame:
 def replay_outcome(obs: DataFrame, vehicle_length: float = DEFAULT_VEHICLE_LENGTH) -> DataFrame:
     """One bicycle-model step (50 ms) per replayed command, its predicted deviation
     change against the current corridor, and the residual against the recorded next tick."""
-    inputs = controller_inputs(obs)
+    v = F.col("speed")
+    hd = F.col("heading")
+    # the step's end doesn't depend on the command, so the corridor is searched once for all sweep points
+    inputs = controller_inputs(obs).select(
+        "*", (F.col("x") + v * F.cos(hd) * F.lit(TICK_S)).alias("pred_x"), (F.col("y") + v * F.sin(hd) * F.lit(TICK_S)).alias("pred_y"))
+    dev_now = nearest_distance(F.col("corridor"), F.col("x"), F.col("y"))
+    dev_pred = nearest_distance(F.col("corridor"), F.col("pred_x"), F.col("pred_y"))
+    inputs = parked(inputs.withColumn("pred_dev_change", dev_pred - dev_now).drop("corridor"), "replay-inputs")
     inputs = with_neighbours(
         inputs, ["run_id", "vehicle_id"], "t", {1: ["t", "x", "y", "heading", "speed"]}, prefix={1: "next_"}
     )
     r = replay_commands(inputs)
-    v = F.col("speed")
-    hd = F.col("heading")
     wheelbase = F.lit(vehicle_length * WHEELBASE_SHARE)
-    px = F.col("x") + v * F.cos(hd) * F.lit(TICK_S)
-    py = F.col("y") + v * F.sin(hd) * F.lit(TICK_S)
     ph = hd + (v / wheelbase) * F.tan(clamp(F.col("steer"), STEER_MIN, STEER_MAX)) * F.lit(TICK_S)
     raw_speed = v + clamp(F.col("accel"), ACCEL_MIN, ACCEL_MAX) * F.lit(TICK_S)
     limit = F.when(F.col("speed_limit") > 0, F.col("speed_limit"))
     ps = F.greatest(F.lit(0.0), F.when(limit.isNotNull(), F.least(raw_speed, limit)).otherwise(raw_speed))
-    r = r.select("*", px.alias("pred_x"), py.alias("pred_y"), ph.alias("pred_heading"), ps.alias("pred_speed"))
-    dev_now = nearest_distance(F.col("corridor"), F.col("x"), F.col("y"))
-    dev_pred = nearest_distance(F.col("corridor"), F.col("pred_x"), F.col("pred_y"))
+    r = r.select("*", ph.alias("pred_heading"), ps.alias("pred_speed"))
     return r.select(
         *OBS_KEY,
         "k_lateral", "prebrake_horizon", "steer", "accel",
         "pred_x", "pred_y", "pred_heading", "pred_speed",
-        (dev_pred - dev_now).alias("pred_dev_change"),
+        "pred_dev_change",
         "next_t",
         distance(F.col("next_x"), F.col("next_y"), F.col("pred_x"), F.col("pred_y")).alias("residual_m"),
         wrap_angle(F.col("next_heading") - F.col("pred_heading")).alias("residual_heading"),

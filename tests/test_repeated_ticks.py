@@ -36,3 +36,9 @@ def test_only_repeated_ticks_move(spark, monkeypatch):
     assert {(r.vehicle_id, r.t): r.x for r in got.where("x > 0").collect()} == {("w", 5): 3.0, (None, 5): 5.0, (None, 6): 6.0}
     monkeypatch.setattr(recorded, "FEW_REPEATED", 0)
     assert sorted(map(str, dedup_observations(obs).collect())) == rows
+
+
+def test_replay_searches_the_corridor_once_for_all_sweep_points(spark):
+    found = replay_outcome(spark.createDataFrame(ROWS[:3], SCHEMA))
+    assert "corridor_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 3 * 35 and found.select("pred_dev_change").distinct().count() == 1
