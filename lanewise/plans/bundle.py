@@ -38,8 +38,11 @@ def compact_snapshots(snap: DataFrame) -> DataFrame:
 
 
 def write_compacted(df: DataFrame, path: str) -> DataFrame:
-    """Replace the runs of ``df`` in ``path`` by few large files for each event-time minute, and read them back."""
-    return replace_groups(df, path, ["run_id", "minute"], df.select("run_id"))
+    """Replace the runs of ``df`` in ``path`` by few large files for each event-time minute, and read them back.
+
+    Each vehicle's ticks are stored one after the other: their corridors overlap, so they compress well together.
+    """
+    return replace_groups(df, path, ["run_id", "minute"], df.select("run_id"), order=["vehicle_id", "t"], compression="zstd")
 
 
 #: Reports of one run, in the order they are written.

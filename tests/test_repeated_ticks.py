@@ -42,3 +42,12 @@ def test_replay_searches_the_corridor_once_for_all_sweep_points(spark):
     found = replay_outcome(spark.createDataFrame(ROWS[:3], SCHEMA))
     assert "corridor_json" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found.count() == 3 * 35 and found.select("pred_dev_change").distinct().count() == 1
+
+
+def test_compacted_files_keep_each_vehicle_together(spark, tmp_path):
+    write_compacted(compact_observations(spark.createDataFrame(ROWS[:40], SCHEMA)), str(tmp_path / "ticks"))
+    files = [pq.ParquetFile(f) for f in glob.glob(str(tmp_path / "ticks/*/*/*.parquet"))]
+    assert files and all(f.metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
+    for f in files:
+        ticks = [(r["vehicle_id"], r["t"]) for r in f.read(["vehicle_id", "t"]).to_pylist()]
+        assert ticks == sorted(ticks)
