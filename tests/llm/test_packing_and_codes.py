@@ -26,6 +26,8 @@ def test_any_id_is_found_from_its_place():
     places = np.random.default_rng(2).permutation(5000)
     assert (codes[places] == ids[places]).all()
     assert codes[np.array([4999])].tolist() == [ids[-1]]
+    for first, last in [(0, 5000), (0, 0), (511, 513), (512, 1024), (1000, 1001), (4999, 5000), (777, 4321)]:
+        assert (codes.between(first, last) == ids[first:last]).all()
 
 
 def test_files_give_back_the_ids(spark, scratch):
