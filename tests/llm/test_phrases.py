@@ -1,4 +1,6 @@
-from lanewise.llm.phrases import remove_repeats
+import pyarrow as pa
+
+from lanewise.llm.phrases import _window_blobs, remove_repeats
 from tests.llm.samples import SCHEMA, documents, words
 
 
@@ -35,3 +37,10 @@ def test_extra_columns_null_ids_and_no_rows(spark):
     assert {(r.doc_id, r.n_removed) for r in got} == {(None, 0), (1, 0), (2, 30)}
     assert got[0].lang == "en" and got[0].n_shingles == 7
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_are_hashed_a_few_texts_at_a_time():
+    texts = [" ".join(words(i, 200_000)) for i in range(6)]
+    batch = pa.record_batch([pa.array(range(6)), pa.array(texts)], ["doc_id", "text"])
+    assert sum(map(len, texts)) < 8 << 20
+    assert len(list(_window_blobs(4)([batch]))) > 1
