policy_dataset: make the feature rows once for both of its inputs

Symptom: policy_dataset read the observations six times and parsed every lane corridor twice.
Evidence: balancing by road type and pairing with commands each built the same feature table; those two stages took 180 of 255 CPU seconds on 800,000 ticks.
Fix: The feature rows, with the next state, are stored once, and both operators take them; on their own they still make them from the observations.
Effect: at 1 GB of input CPU 1812 -> 1441 s, shuffle 2.40 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.04 GB, longest task 51 -> 89 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 9646 -> 6348 s, shuffle 14.44 -> 13.73 GB, spill 0.00 -> 0.00 GB, read 22.36 -> 18.17 GB, longest task 115 -> 93 s, peak JVM execution memory of a task 409 -> 336 MB; with hot keys, at 1 GB of input CPU 2199 -> 1224 s, shuffle 2.40 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.04 GB, longest task 62 -> 55 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -8,7 +8,7 @@ under any partitioning, cluster size or retry.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,13 @@ FEATURE_COLUMNS = [
     "run_id", "vehicle_id", "t", "road_id", "lane_id", "lateral_dev_t", "lateral_dev_t1",
     "heading_error", "speed_ratio", "upcoming_curv", "at_junction", "label_good_cmd",
 ]
+#: What rows with state, action and next state tell of the next tick, as ``next_*``.
+NEXT_STATE = ["t", "x", "y", "heading", "speed"]
 MODEL_FEATURES = ["lateral_dev_t", "heading_error", "speed_ratio", "upcoming_curv", "at_junction"]
 LABEL = "label_good_cmd"
 
 
-def _feature_frame(obs: DataFrame, next_cols: list[str] | None = None) -> DataFrame:
+def _feature_frame(obs: DataFrame, next_cols: Sequence[str] = ()) -> DataFrame:
     """All deduplicated ticks with feature columns and the next tick's columns (``next_*``)."""
     d = dedup_observations(
         obs,
@@ -64,7 +66,7 @@ def _feature_frame(obs: DataFrame, next_cols: list[str] | None = None) -> DataFr
         ).otherwise(F.lit(0.0)).alias("speed_ratio"),
         upcoming_limit(corridor, CURVATURE_HORIZON).alias("upcoming_curv"),
     )
-    wanted = ["lateral_dev_t", *(next_cols or [])]
+    wanted = ["lateral_dev_t", *next_cols]
     # a few numbers a tick, stored once: finding the next tick reads them twice, the corridor text only once
     d = parked(d, "tick-features")
     n = with_neighbours(d, ["run_id", "vehicle_id"], "t", {1: wanted}, prefix={1: "next_"})
@@ -83,13 +85,13 @@ def _usable(df: DataFrame) -> DataFrame:
     )
 
 
-def features(obs: DataFrame) -> DataFrame:
+def features(obs: DataFrame, next_cols: Sequence[str] = ()) -> DataFrame:
     """Feature rows: deviation now and next tick, heading error, speed ratio, upcoming
     limit, junction flag and label (1 when the next tick's deviation is smaller).
 
-    The next tick is taken over all ticks of the vehicle before any filter.
+    The next tick is taken over all ticks of the vehicle before any filter; its ``next_cols`` are added as ``next_*``.
     """
-    return _usable(_feature_frame(obs)).select(*FEATURE_COLUMNS)
+    return _usable(_feature_frame(obs, next_cols)).select(*FEATURE_COLUMNS, *[f"next_{c}" for c in next_cols])
 
 
 def undersample(df: DataFrame, group: str, seed: str = SEED, factor: int = BALANCE_FACTOR) -> DataFrame:
@@ -181,11 +183,14 @@ def road_distribution(train: DataFrame) -> DataFrame:
     return train.groupBy("road_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def state_action_triples(obs: DataFrame, commands: DataFrame) -> DataFrame:
-    """Feature rows with the command answering the tick and the vehicle's next pose."""
+def state_action_triples(obs: DataFrame, commands: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Feature rows with the command answering the tick and the vehicle's next pose.
+
+    ``rows`` are the features of ``obs`` with ``NEXT_STATE``, if the caller has them already.
+    """
     from lanewise.operators.commands import unique_commands
 
-    f = _usable(_feature_frame(obs, ["t", "x", "y", "heading", "speed"]))
+    f = features(obs, NEXT_STATE) if rows is None else rows
     cmd = unique_commands(commands)
     j = f.join(cmd, OBS_KEY, "left")
     return j.select(
@@ -197,11 +202,14 @@ def state_action_triples(obs: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
-def balanced_by_road_type(obs: DataFrame, runs: DataFrame, maps: DataFrame) -> DataFrame:
-    """Feature rows balanced between road types (line/arc/unknown) of each run's map."""
+def balanced_by_road_type(obs: DataFrame, runs: DataFrame, maps: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Feature rows balanced between road types (line/arc/unknown) of each run's map.
+
+    ``rows`` are the features of ``obs``, if the caller has them already.
+    """
     from lanewise.sources.maps import with_road_type
 
-    f = features(obs).where(F.col("speed_ratio") >= STARTUP_RATIO)
+    f = (features(obs) if rows is None else rows.select(*FEATURE_COLUMNS)).where(F.col("speed_ratio") >= STARTUP_RATIO)
     typed = with_road_type(f, runs, maps)
     kept = undersample(typed, "road_type")
     return kept.select(
@@ -218,8 +226,10 @@ POLICY_COLUMNS = [
 
 def policy_dataset(obs: DataFrame, commands: DataFrame, runs: DataFrame, maps: DataFrame) -> DataFrame:
     """What a learned controller trains on: answered ticks balanced between road types, with command and next state."""
-    balanced = balanced_by_road_type(obs, runs, maps).select(*OBS_KEY, "road_type")
-    triples = state_action_triples(obs, commands).where("desired_accel is not null")
+    # stored, as both sides start from these rows: corridors are parsed and next ticks found once
+    rows = parked(features(obs, NEXT_STATE), "feature-rows")
+    balanced = balanced_by_road_type(obs, runs, maps, rows).select(*OBS_KEY, "road_type")
+    triples = state_action_triples(obs, commands, rows).where("desired_accel is not null")
     return with_split(triples.join(balanced, OBS_KEY)).select(*POLICY_COLUMNS)
 
 

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import jobs
+from lanewise.operators import features as feat
 from lanewise.operators.incidents import joined_ticks
 from lanewise.reference_sql import reference_sql
+from lanewise.sources.tables import read_table
 from tests.compare import TABLES, compare_with_sql, duck
 
 ARMS = ["ctrl_a_000", "ctrl_a_001", "ctrl_b_000", "density_5v", "density_10v", "robust_000", "robust_001", None]
@@ -80,3 +82,20 @@ def test_policy_rows_are_answered_and_keep_their_split(spark, data_root):
     assert policy.count() == answered.join(kept, ["run_id", "vehicle_id", "t"]).count() > 0
     both = policy.join(jobs.dataset_split(spark, d).select("run_id", "vehicle_id", "t", F.col("split").alias("other")), ["run_id", "vehicle_id", "t"])
     assert both.where("split <> other").count() == 0 < both.count()
+
+
+def test_policy_rows_share_one_feature_table(spark, data_root, monkeypatch):
+    obs, commands, runs, maps = (read_table(spark, os.path.join(data_root, "sf0.001"), n) for n in ("observations", "commands", "runs", "road_maps"))
+    # made up for the test: ticks recorded twice, without a vehicle, lane or corridor, and runs and commands listed twice
+    odd = obs.where("t % 7 = 0").withColumns({"minute": F.concat("minute", F.lit("+")), "x": F.col("x") + 9})
+    obs = obs.withColumns({"vehicle_id": F.expr("if(t % 11 = 0, null, vehicle_id)"), "road_id": F.expr("if(t % 13 = 0, null, road_id)"),
+                           "corridor_json": F.expr("if(t % 17 = 0, null, corridor_json)")}).unionByName(odd)
+    tables = obs, commands.unionByName(commands.withColumn("desired_accel", F.lit(-9.0))), runs.unionByName(runs), maps
+    stored, store = [], feat.parked
+    monkeypatch.setattr(feat, "parked", lambda df, name: stored.append(name) or store(df, name))
+    rows = feat.policy_dataset(*tables).drop("split").collect()
+    assert stored.count("tick-features") == 1
+    kept = feat.balanced_by_road_type(tables[0], *tables[2:]).select("run_id", "vehicle_id", "t", "road_type")
+    answered = feat.state_action_triples(*tables[:2]).where("desired_accel is not null").join(kept, ["run_id", "vehicle_id", "t"])
+    want = answered.select(*[c for c in feat.POLICY_COLUMNS if c != "split"]).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, want)) and rows
