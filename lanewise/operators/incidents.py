@@ -34,15 +34,18 @@ def incident_log(obs: DataFrame, snapshots: DataFrame, commands: DataFrame, runs
     """Lost corridors, stale commands, driving off the road, near collisions and contacts, each with its place and length."""
     alone = lambda rows, kind: rows.select("run_id", F.lit(kind).alias("kind"), "vehicle_id", F.lit("").alias("other_id"), "t")
     pair = lambda rows, kind, a, b: rows.select("run_id", F.lit(kind).alias("kind"), F.least(a, b).alias("vehicle_id"), F.greatest(a, b).alias("other_id"), "t")
+    # most kinds and all places come from these columns, so repeated ticks are sorted out once for all of them
+    driven = parked(dedup_observations(obs, ["x", "y", "lane_id"]), "driven-ticks")
+    seen = parked(dedup_snapshots(snapshots, ["x", "y", "heading", "length", "width"]), "seen-ticks")
     ticks = (
         alone(dedup_observations(obs, ["corridor_len"]).where("corridor_len = 0"), "lost_corridor")
-        .union(alone(commands_asof(obs, commands).where("stale"), "stale_command"))
-        .union(alone(off_road(snapshots, runs, maps), "off_road"))
-        .union(pair(near_collisions(obs), "near_collision", "vehicle_a", "vehicle_b"))
-        .union(pair(footprint_contacts(snapshots), "contact", "vehicle_id", "other_id")))
+        .union(alone(commands_asof(driven, commands).where("stale"), "stale_command"))
+        .union(alone(off_road(snapshots, runs, maps, once=seen), "off_road"))
+        .union(pair(near_collisions(obs, once=driven), "near_collision", "vehicle_a", "vehicle_b"))
+        .union(pair(footprint_contacts(snapshots, once=seen), "contact", "vehicle_id", "other_id")))
     incidents = joined_ticks(parked(ticks.distinct(), "incident-ticks"), SUBJECT).withColumn("t", F.col("start_t"))
     from_snapshots = F.col("kind").isin(*SEEN_IN_SNAPSHOTS)
-    placed = (incidents.where(from_snapshots).join(dedup_snapshots(snapshots, ["x", "y"]), OBS_KEY, "left")
-              .unionByName(incidents.where(~from_snapshots).join(dedup_observations(obs, ["x", "y"]), OBS_KEY, "left")))
+    placed = (incidents.where(from_snapshots).join(seen.select(*OBS_KEY, "x", "y"), OBS_KEY, "left")
+              .unionByName(incidents.where(~from_snapshots).join(driven.select(*OBS_KEY, "x", "y"), OBS_KEY, "left")))
     return placed.select("run_id", "kind", "vehicle_id", F.when(F.col("other_id") != "", F.col("other_id")).alias("other_id"),
                          "start_t", "end_t", "ticks", "x", "y")

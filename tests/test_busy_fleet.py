@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from lanewise import jobs
 from lanewise.operators import features as feat
-from lanewise.operators.incidents import joined_ticks
+from lanewise.operators.commands import commands_asof
+from lanewise.operators.incidents import incident_log, joined_ticks
+from lanewise.operators.proximity import footprint_contacts, near_collisions
+from lanewise.operators.spatial import off_road
 from lanewise.reference_sql import reference_sql
+from lanewise.sources import recorded
 from lanewise.sources.tables import read_table
 from tests.compare import TABLES, compare_with_sql, duck
 
@@ -67,6 +71,26 @@ def test_incidents_hold_every_tick_once(spark, fleet):
     assert all(r.x is not None for r in log if r.kind != "stale_command")
 
 
+def test_incidents_sort_out_repeated_ticks_once_a_table(spark, fleet, monkeypatch):
+    obs, snapshots, commands, runs, maps = (read_table(spark, fleet, n) for n in ("observations", "snapshots", "commands", "runs", "road_maps"))
+    # made up for the test: ticks recorded again elsewhere, some without a place or lane, vehicles that leave the road, and runs listed twice
+    again = lambda df: df.unionByName(df.where("t % 3 = 0").withColumns({"minute": F.concat("minute", F.lit("+")), "x": F.col("x") + 90}))
+    obs = again(obs.withColumns({"x": F.expr("if(t % 11 = 0, null, x)"), "lane_id": F.expr("if(t % 7 = 0, null, lane_id)")}))
+    snapshots = again(snapshots.withColumns({"x": F.expr("if(t % 11 = 0, null, x)"), "y": F.expr("if(t % 5 = 0, y + 500, y)")}))
+    runs = runs.unionByName(runs)
+    stored, store = [], recorded.parked
+    monkeypatch.setattr(recorded, "parked", lambda df, name: stored.append(name) or store(df, name))
+    log = incident_log(obs, snapshots, commands, runs, maps)
+    assert stored.count("repeated-ticks") == 3
+    ticks = {r.kind: r.ticks for r in log.groupBy("kind").agg(F.sum("ticks").alias("ticks")).collect()}
+    pair = lambda df, a, b: df.select("run_id", "t", F.least(a, b), F.greatest(a, b)).distinct()
+    off = off_road(snapshots, runs, maps)
+    assert off.count() == off.select("run_id", "vehicle_id", "t").distinct().count() == ticks["off_road"] > 0
+    assert pair(near_collisions(obs), "vehicle_a", "vehicle_b").count() == ticks["near_collision"] > 0
+    assert pair(footprint_contacts(snapshots), "vehicle_id", "other_id").count() == ticks["contact"] > 0
+    assert commands_asof(obs, commands).where("stale").count() == ticks["stale_command"] > 0
+
+
 def test_ticks_are_joined_over_minutes(spark):
     times = [0, 50, 90, 141, 200, *range(59_000, 182_000, 50), 4_000_000]
     ticks = spark.createDataFrame([("a", t) for t in times] + [("b", 7)], "k string, t long")
