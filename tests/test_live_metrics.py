@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanewise.reference_sql import reference_sql
-from lanewise.streaming import live, metrics
+from lanewise.streaming import landing, live, metrics
 from lanewise.streaming.landing import land
 from lanewise.streaming.source import bus_stream
 from tests.compare import assert_same
@@ -97,6 +97,27 @@ def test_restarts_and_slow_captures_lose_nothing(spark, scratch, feed, monkeypat
     assert counts == {f"stream_{name}": (len(expected(feed, name)[0]), 2) for name in live.LIVE_METRICS}
 
 
+def test_a_batch_is_decoded_once_and_merged_from_a_copy(spark, scratch, feed, monkeypatch):
+    # made up for the test: one capture has lost its name, and each message comes twice
+    captures = feed["capture_id"].to_pylist()
+    nameless = feed.set_column(1, "capture_id", pa.array([None if c == "behind" else c for c in captures], pa.string()))
+    folder, out = f"{scratch}/nameless", f"{scratch}/merged"
+    add(pa.concat_tables([nameless, nameless]), folder, 0, parts=1)
+    flagged, merged, flag, whole = [], [], landing._flag_batch, metrics.METRICS["congestion"]
+
+    def merge(rows):
+        merged.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return whole.merge(rows)
+
+    monkeypatch.setattr(landing, "_flag_batch", lambda batch, *more: flagged.append(batch.storageLevel.useDisk) or flag(batch, *more))
+    monkeypatch.setitem(metrics.METRICS, "congestion", whole._replace(merge=merge))
+    live.run_live(bus_stream(spark, folder), out, once=True, metrics=("congestion",))
+    assert any(flagged) and merged and not any("LogicalRDD" in plan or "Aggregate" in plan for plan in merged)
+    monkeypatch.undo()
+    named = feed.filter(pa.array([c != "behind" for c in captures]))
+    assert_same(metrics.read_metric(spark, "congestion", f"{out}/metrics"), *expected(pa.concat_tables([named, named]), "congestion"))
+
+
 def test_ticks_are_told_when_their_deadline_has_passed(spark, scratch):
     # made up for the test: ticks every 50 ms, answered until 200 ms
     observe = lambda k: json.dumps({"t": 1000 + 50 * k, "id": "v"})
